@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Raw campaign-to-channel mapping, every column free text.
 CHANNEL_COLUMNS = (
@@ -55,8 +65,24 @@ WEB_COLUMNS = (
 LOAD_TIME_COLUMN = "loaded_at"
 
 
-def _struct(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+_TYPES: dict[str, DataType] = {
+    "string": StringType(),
+    "date": DateType(),
+    "bigint": LongType(),
+    "int": IntegerType(),
+    "double": DoubleType(),
+    "decimal(20,6)": DecimalType(20, 6),
+    "decimal(38,6)": DecimalType(38, 6),
+}
+
+
+def _struct(layout: str) -> StructType:
+    """A nullable schema from ``"name type, name type, ..."``."""
+    fields = []
+    for item in layout.split(", "):
+        name, type_name = item.strip().split(" ", 1)
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
 
 STAGED_CHANNELS = _struct(
