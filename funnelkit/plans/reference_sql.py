@@ -416,3 +416,382 @@ LEAD_VIOLATIONS_SQL = over_build(
 REFRESHED_STAGED_LEADS_SQL = f"{REFRESH_CTES}\nSELECT * FROM stg_leads"
 REFRESHED_STAGED_WEB_SQL = f"{REFRESH_CTES}\nSELECT * FROM stg_web"
 INCREMENTAL_DAILY_SQL = f"{REFRESH_CTES}\nSELECT * FROM daily"
+
+
+# -- row-level rules --------------------------------------------------------------------
+
+NORMALIZED_LABELS_SQL = (
+    "SELECT campaign_id, "
+    + ", ".join(f"{label_sql(c)} AS {c}" for c in _CHANNEL_LABELS)
+    + " FROM channels"
+)
+
+COERCED_COUNTS_SQL = (
+    "SELECT " + ", ".join(f"{count_sql(c)} AS {c}" for c in _LEADS_COUNTS) + " FROM leads_funnel"
+)
+
+CANONICAL_IDS_SQL = f"""
+SELECT raw_campaign_id, {cid_sql('raw_campaign_id')} AS campaign_id FROM (
+  SELECT campaign_id AS raw_campaign_id FROM channels UNION SELECT campaign_id FROM leads_funnel
+  UNION SELECT campaign_id FROM web_orders) t WHERE raw_campaign_id IS NOT NULL"""
+
+SPEND_AMOUNTS_SQL = f"""
+SELECT raw_value, {amount_sql('raw_value')} AS amount FROM (
+  SELECT total_spend AS raw_value FROM leads_funnel UNION SELECT total_spend_eur FROM web_orders) t
+WHERE raw_value IS NOT NULL"""
+
+FUNNEL_DAYS_SQL = f"""
+SELECT raw_date, {day_sql('raw_date')} AS day FROM (
+  SELECT date AS raw_date FROM leads_funnel UNION SELECT date FROM web_orders) t
+WHERE raw_date IS NOT NULL"""
+
+MONTH_BUCKETS_SQL = over_build(
+    """SELECT date, strftime(date, '%Y-%m') AS month FROM (
+      SELECT date FROM stg_leads UNION SELECT date FROM stg_web) t"""
+)
+
+LIMIT_RULE_COUNTS_SQL = (
+    "SELECT "
+    + ", ".join(
+        f"{_limit_rule(c)} AS {c}"
+        for c in ("total_leads", "total_fake_leads", "total_sqls", "total_meeting_done")
+    )
+    + " FROM leads_funnel"
+)
+
+MEAN_RULE_COUNTS_SQL = f"""
+SELECT {_mean_rule('total_impressions', 'm.m_imp')} AS total_impressions,
+  {_mean_rule('total_clicks', 'm.m_clk')} AS total_clicks
+FROM leads_funnel CROSS JOIN (SELECT {_mean('total_impressions', 'm_imp')},
+  {_mean('total_clicks', 'm_clk')} FROM leads_funnel) m"""
+
+WEB_OUTLIER_FLAGS_SQL = (
+    "SELECT "
+    + ", ".join(f"{_flag(c, f'm.m_{i}')} AS is_outlier_{c}" for i, c in enumerate(_WEB_COUNTS))
+    + " FROM web_orders CROSS JOIN (SELECT "
+    + ", ".join(_mean(c, f"m_{i}") for i, c in enumerate(_WEB_COUNTS))
+    + " FROM web_orders) m"
+)
+
+VALID_ORDERS_SQL = over_build("SELECT nb_of_valid_order FROM stg_web")
+VALID_LEADS_SQL = over_build("SELECT total_leads, total_fake_leads, valid_leads FROM stg_leads")
+FILLED_CHANNEL_5_SQL = over_build("SELECT campaign_id, channel_3, channel_4, channel_5 FROM channel_filled")
+
+IMPUTED_WEB_SQL = over_build(
+    f"""SELECT w.date AS raw_date, w.country_code AS raw_country_code,
+      {cid_sql('w.campaign_id')} AS campaign_id,
+      coalesce({day_sql('w.date')}, d.inferred_date, DATE '1970-01-01') AS date,
+      coalesce(nullif(trim(w.country_code), ''), d.inferred_country_code, 'unknown') AS country_code
+    FROM web_orders w LEFT JOIN defaults d ON {cid_sql('w.campaign_id')} = d.campaign_id"""
+)
+
+ATTACHED_CHANNELS_SQL = over_build(
+    """SELECT a.date, a.country_code, a.campaign_id, a.web_spend, a.leads_spend,
+      d.channel_key, d.channel_3, d.channel_4, d.channel_5
+    FROM aligned_daily a LEFT JOIN dim d ON a.campaign_id = d.campaign_id"""
+)
+
+CTR_DAILY_SQL = over_build(
+    f"SELECT date, country_code, campaign_id, {ratio_sql('total_clicks', 'total_impressions')} AS ctr "
+    "FROM aligned_daily"
+)
+CPC_DAILY_SQL = over_build(
+    f"SELECT date, country_code, campaign_id, "
+    f"{ratio_sql('coalesce(web_spend, 0) + coalesce(leads_spend, 0)', 'total_clicks')} AS cpc "
+    "FROM aligned_daily"
+)
+CPL_DAILY_SQL = over_build(
+    f"SELECT date, country_code, campaign_id, "
+    f"{ratio_sql('coalesce(web_spend, 0) + coalesce(leads_spend, 0)', 'valid_leads')} AS cpl "
+    "FROM aligned_daily"
+)
+
+MONTHLY_RATIO_SQL = {
+    name: over_build(
+        f"SELECT month, country_code, campaign_id, {ratio_sql(num, den)} AS {name} FROM aligned_monthly"
+    )
+    for name, num, den in _MONTHLY_RATIOS
+}
+
+# -- builds ------------------------------------------------------------------------------
+
+DATA_TEST_RESULTS_SQL = over_build(
+    """SELECT 'web_orders_constraints' AS test_name, CAST(count(*) AS BIGINT) AS failures,
+      CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END AS status
+    FROM stg_web WHERE nb_of_orders > nb_of_sessions
+      OR (nb_of_valid_order = 1 AND (nb_of_orders < 1 OR nb_of_poslite_items_ordered < 1))
+    UNION ALL
+    SELECT 'leads_funnel_constraints', CAST(count(*) AS BIGINT),
+      CASE WHEN count(*) = 0 THEN 'pass' ELSE 'fail' END
+    FROM stg_leads WHERE total_clicks > total_impressions OR total_fake_leads > total_leads"""
+)
+
+RAW_SNAPSHOT_COUNTS_SQL = """
+SELECT 'raw_channels' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM channels
+UNION ALL SELECT 'raw_leads_funnel', count(*) FROM leads_funnel
+UNION ALL SELECT 'raw_web_orders', count(*) FROM web_orders"""
+
+FULL_REFRESH_COUNTS_SQL = over_build(
+    """SELECT 'raw_channels' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM channels
+    UNION ALL SELECT 'raw_leads_funnel', count(*) FROM leads_funnel
+    UNION ALL SELECT 'raw_web_orders', count(*) FROM web_orders
+    UNION ALL SELECT 'stg_channels', count(*) FROM stg_channels
+    UNION ALL SELECT 'stg_leads_funnel', count(*) FROM stg_leads
+    UNION ALL SELECT 'stg_web_orders', count(*) FROM stg_web
+    UNION ALL SELECT 'dim_channels', count(*) FROM dim
+    UNION ALL SELECT 'fct_performance_daily', count(*) FROM daily
+    UNION ALL SELECT 'fct_performance_monthly', count(*) FROM monthly"""
+)
+
+CSV_EXTRACT_SQL = """
+SELECT date, country_code, campaign_id, total_spend_eur, nb_of_sessions, nb_of_signups,
+  nb_of_orders, nb_of_poslite_items_ordered, nb_poslite_items_dispatched, loaded_at FROM web_orders"""
+
+# -- reports -----------------------------------------------------------------------------
+
+CHANNEL_PERFORMANCE_DAILY_SQL = over_build(
+    f"""SELECT date, channel_3, channel_4, CAST(sum(total_spend) AS DECIMAL(38,6)) AS total_spend,
+      CAST(sum(total_impressions) AS BIGINT) AS total_impressions,
+      CAST(sum(total_clicks) AS BIGINT) AS total_clicks,
+      CAST(sum(total_valid_leads) AS BIGINT) AS total_valid_leads,
+      CAST(sum(total_orders) AS BIGINT) AS total_orders,
+      {ratio_sql('sum(total_clicks)', 'sum(total_impressions)')} AS ctr
+    FROM daily GROUP BY date, channel_3, channel_4"""
+)
+
+_COUNTRY_SUMS = (
+    "total_sessions",
+    "total_signups",
+    "total_orders",
+    "total_impressions",
+    "total_clicks",
+    "total_leads",
+    "total_valid_leads",
+    "total_sqls",
+    "total_meetings",
+    "total_signed",
+    "total_deals",
+)
+
+COUNTRY_FUNNEL_MONTHLY_SQL = over_build(
+    "SELECT month, country_code, CAST(sum(total_spend_eur) AS DECIMAL(38,6)) AS total_spend_eur, "
+    + ", ".join(f"CAST(sum({c}) AS BIGINT) AS {c}" for c in _COUNTRY_SUMS)
+    + f""", {ratio_sql('sum(total_signups)', 'sum(total_sessions)')} AS session_to_signup_rate,
+      {ratio_sql('sum(total_leads)', 'sum(total_clicks)')} AS lead_conversion_rate,
+      {ratio_sql('sum(total_sqls)', 'sum(total_leads)')} AS sql_conversion_rate,
+      {ratio_sql('sum(total_signed)', 'sum(total_meetings)')} AS signed_conversion_rate,
+      {ratio_sql('sum(total_spend_eur)', 'sum(total_leads)')} AS blended_cost_per_lead
+    FROM monthly GROUP BY month, country_code"""
+)
+
+TOP_CAMPAIGNS_SQL = over_build(
+    """SELECT month, CAST(rank AS INTEGER) AS rank, campaign_id, total_spend_eur FROM (
+      SELECT month, campaign_id, total_spend_eur,
+        row_number() OVER (PARTITION BY month ORDER BY total_spend_eur DESC, campaign_id) AS rank
+      FROM (SELECT month, campaign_id, CAST(sum(total_spend_eur) AS DECIMAL(38,6)) AS total_spend_eur
+            FROM monthly WHERE month IS NOT NULL AND campaign_id IS NOT NULL GROUP BY 1, 2) s) r
+    WHERE rank <= 10"""
+)
+
+ORPHAN_CAMPAIGNS_SQL = over_build(
+    """SELECT campaign_id, CAST(sum(w) AS BIGINT) AS web_rows, CAST(sum(l) AS BIGINT) AS leads_rows,
+      CAST(coalesce(sum(s), 0) AS DECIMAL(38,6)) AS total_spend
+    FROM (SELECT campaign_id, 1 AS w, 0 AS l, total_spend_eur AS s FROM stg_web
+          UNION ALL SELECT campaign_id, 0, 1, total_spend_eur FROM stg_leads) t
+    WHERE campaign_id IS NOT NULL
+      AND campaign_id NOT IN (SELECT campaign_id FROM stg_channels WHERE campaign_id IS NOT NULL)
+    GROUP BY campaign_id"""
+)
+
+MULTI_CHANNEL_CAMPAIGNS_SQL = over_build(
+    """SELECT campaign_id, CAST(count(*) AS BIGINT) AS channel_rows,
+      CAST(count(DISTINCT channel_4) AS BIGINT) AS distinct_channel_4
+    FROM dim GROUP BY campaign_id HAVING count(*) >= 2"""
+)
+
+VIOLATION_SUMMARY_SQL = over_build(
+    """SELECT test_name, date, error_message, CAST(count(*) AS BIGINT) AS violations FROM (
+      SELECT 'web_orders_constraints' AS test_name, date,
+        CASE WHEN nb_of_orders > nb_of_sessions THEN 'Error: Orders cannot exceed Sessions'
+          ELSE 'Error: Valid Orders must have at least 1 Order and 1 Item Ordered' END AS error_message
+      FROM stg_web WHERE nb_of_orders > nb_of_sessions
+        OR (nb_of_valid_order = 1 AND (nb_of_orders < 1 OR nb_of_poslite_items_ordered < 1))
+      UNION ALL
+      SELECT 'leads_funnel_constraints', date,
+        CASE WHEN total_clicks > total_impressions THEN 'Error: Total Clicks cannot exceed Total Impressions'
+          ELSE 'Error: Fake Leads cannot exceed Total Leads' END
+      FROM stg_leads WHERE total_clicks > total_impressions OR total_fake_leads > total_leads) v
+    GROUP BY 1, 2, 3"""
+)
+
+DAILY_MONTHLY_RECONCILIATION_SQL = over_build(
+    """SELECT month, country_code, campaign_id, daily_spend, monthly_spend,
+      CAST(daily_spend - monthly_spend AS DECIMAL(38,6)) AS difference FROM (
+      SELECT coalesce(d.month, m.month) AS month, coalesce(d.country_code, m.country_code) AS country_code,
+        coalesce(d.campaign_id, m.campaign_id) AS campaign_id,
+        CAST(coalesce(d.s, 0) AS DECIMAL(38,6)) AS daily_spend,
+        CAST(coalesce(m.s, 0) AS DECIMAL(38,6)) AS monthly_spend
+      FROM (SELECT strftime(date, '%Y-%m') AS month, country_code, campaign_id, sum(total_spend) AS s
+            FROM daily WHERE date IS NOT NULL AND country_code IS NOT NULL AND campaign_id IS NOT NULL
+            GROUP BY 1, 2, 3) d
+      FULL JOIN (SELECT month, country_code, campaign_id, sum(total_spend_eur) AS s FROM monthly
+            WHERE month IS NOT NULL AND country_code IS NOT NULL AND campaign_id IS NOT NULL
+            GROUP BY 1, 2, 3) m
+        ON d.month = m.month AND d.country_code = m.country_code AND d.campaign_id = m.campaign_id) t
+    WHERE daily_spend <> monthly_spend"""
+)
+
+MONTH_TO_DATE_SPEND_SQL = over_build(
+    """SELECT campaign_id, date, day_spend, CAST(sum(day_spend) OVER (
+        PARTITION BY campaign_id, strftime(date, '%Y-%m') ORDER BY date) AS DECIMAL(38,6)) AS mtd_spend
+    FROM (SELECT campaign_id, date,
+            CAST(sum(coalesce(web_spend, 0) + coalesce(leads_spend, 0)) AS DECIMAL(38,6)) AS day_spend
+          FROM aligned_daily WHERE date IS NOT NULL AND campaign_id IS NOT NULL GROUP BY 1, 2) t"""
+)
+
+WEEKLY_SPEND_CHANGE_SQL = over_build(
+    """, weekly AS (
+      SELECT country_code, CAST(date_trunc('week', date) AS DATE) AS week_start,
+        CAST(sum(coalesce(total_spend_eur, 0)) AS DECIMAL(38,6)) AS spend
+      FROM (SELECT date, country_code, total_spend_eur FROM stg_web
+            UNION ALL SELECT date, country_code, total_spend_eur FROM stg_leads) t
+      WHERE date IS NOT NULL AND country_code IS NOT NULL GROUP BY 1, 2)
+    SELECT w.country_code, w.week_start, w.spend, p.spend AS prev_spend,
+      CASE WHEN p.spend > 0 THEN CAST(w.spend - p.spend AS DOUBLE) / CAST(p.spend AS DOUBLE) END AS change
+    FROM weekly w LEFT JOIN weekly p
+      ON w.country_code = p.country_code AND w.week_start = p.week_start + 7""".lstrip()
+)
+
+CAMPAIGN_DAY_GAPS_SQL = over_build(
+    """SELECT s.campaign_id, CAST(g.d AS DATE) AS missing_date
+    FROM (SELECT campaign_id, min(date) AS lo, max(date) AS hi FROM stg_leads
+          WHERE campaign_id IS NOT NULL AND date IS NOT NULL GROUP BY 1) s,
+      generate_series(s.lo, s.hi, INTERVAL 1 DAY) AS g(d)
+    WHERE NOT EXISTS (SELECT 1 FROM stg_leads l WHERE l.campaign_id = s.campaign_id
+                      AND l.date = CAST(g.d AS DATE))"""
+)
+
+CURRENCY_MISMATCH_SQL = over_build(
+    """SELECT upper(trim(country_code)) AS country, currency, CAST(count(*) AS BIGINT) AS rows,
+      CAST(sum(coalesce(total_spend_eur, 0)) AS DECIMAL(38,6)) AS spend
+    FROM stg_leads
+    WHERE upper(trim(country_code)) IN ('IE', 'ES', 'GB', 'CH')
+      AND (upper(trim(currency)) IS NULL OR upper(trim(currency)) <> CASE upper(trim(country_code))
+           WHEN 'IE' THEN 'EUR' WHEN 'ES' THEN 'EUR' WHEN 'GB' THEN 'GBP' ELSE 'CHF' END)
+    GROUP BY 1, 2"""
+)
+
+LATE_ARRIVALS_SQL = f"""
+SELECT table_name, day, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE lag > 3 * 86400000000) AS BIGINT) AS late_rows,
+  CAST(floor(max(lag) / 3600000000) AS BIGINT) AS max_lag_hours
+FROM (SELECT table_name, day, epoch_us(loaded_at) - epoch_us(CAST(day AS TIMESTAMP)) AS lag FROM (
+  SELECT 'web_orders' AS table_name, {day_sql('date')} AS day, loaded_at FROM web_orders
+  UNION ALL SELECT 'leads_funnel', {day_sql('date')}, loaded_at FROM leads_funnel) r
+  WHERE day IS NOT NULL) t
+GROUP BY 1, 2"""
+
+CAMPAIGN_LIFETIME_SQL = over_build(
+    """SELECT campaign_id, min(month) AS first_month, max(month) AS last_month,
+      CAST(count(DISTINCT month) AS BIGINT) AS active_months,
+      CAST(sum(total_spend_eur) AS DECIMAL(38,6)) AS total_spend,
+      CAST(sum(total_item_sold) AS BIGINT) AS total_item_sold,
+      CASE WHEN sum(total_item_sold) > 0
+        THEN CAST(sum(total_spend_eur) AS DOUBLE) / CAST(sum(total_item_sold) AS DOUBLE) END AS cost_per_sale
+    FROM monthly WHERE campaign_id IS NOT NULL AND month IS NOT NULL GROUP BY campaign_id"""
+)
+
+CAMPAIGN_ID_VARIANTS_SQL = f"""
+SELECT {cid_sql('raw')} AS campaign_id, CAST(count(DISTINCT raw) AS BIGINT) AS variants,
+  CAST(count(*) AS BIGINT) AS raw_rows
+FROM (SELECT campaign_id AS raw FROM channels UNION ALL SELECT campaign_id FROM leads_funnel
+      UNION ALL SELECT campaign_id FROM web_orders) t
+WHERE raw IS NOT NULL GROUP BY 1 HAVING count(DISTINCT raw) > 1"""
+
+REPEATED_RAW_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+      CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows,
+      CAST((SELECT count(*) FROM (SELECT *, count(*) AS copies FROM {t} GROUP BY ALL)
+        WHERE copies > 1) AS BIGINT) AS repeated_groups,
+      CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS extra_copies
+    FROM {t}"""
+    for t in ("channels", "leads_funnel", "web_orders", "leads_funnel_refresh", "web_orders_refresh")
+)
+
+_AUDIT = {
+    "web_orders": (_WEB_COUNTS, "total_spend_eur"),
+    "leads_funnel": (_LEADS_COUNTS, "total_spend"),
+}
+
+CLEANING_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows,
+      CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_rows,
+      CAST(count(*) FILTER (WHERE regexp_full_match({c}, ' *')) AS BIGINT) AS blank_rows,
+      CAST(count(*) FILTER (WHERE NOT regexp_full_match({c}, ' *')
+        AND NOT regexp_full_match({c}, '{'[0-9]+' if c != spend else _NUM}')) AS BIGINT) AS unreadable_rows
+    FROM {t}"""
+    for t, (counts, spend) in _AUDIT.items()
+    for c in (*counts, spend)
+)
+
+_OUTLIER_COLUMNS = (
+    ("web_orders", "nb_of_sessions", "mean"),
+    ("web_orders", "nb_of_signups", "mean"),
+    ("web_orders", "nb_of_orders", "limit"),
+    ("web_orders", "nb_of_poslite_items_ordered", "limit"),
+    ("leads_funnel", "total_impressions", "mean"),
+    ("leads_funnel", "total_clicks", "mean"),
+    ("leads_funnel", "total_leads", "limit"),
+    ("leads_funnel", "total_fake_leads", "limit"),
+    ("leads_funnel", "total_sqls", "limit"),
+    ("leads_funnel", "total_meeting_done", "limit"),
+)
+
+
+def _outlier_share(t: str, c: str, rule: str) -> str:
+    threshold = (
+        f"(SELECT 1.5 * CAST(sum({measure_sql(c)}) AS DOUBLE) / CAST(nullif(count({measure_sql(c)}), 0) AS DOUBLE) FROM {t})"
+        if rule == "mean"
+        else "100.0"
+    )
+    return f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{rule}' AS rule,
+      CAST({threshold} AS DOUBLE) AS threshold, CAST(count(*) AS BIGINT) AS rows,
+      CAST(count(*) FILTER (WHERE CAST({measure_sql(c)} AS DOUBLE) > {threshold}) AS BIGINT) AS outlier_rows,
+      {ratio_sql(f"count(*) FILTER (WHERE CAST({measure_sql(c)} AS DOUBLE) > {threshold})", 'count(*)')} AS share
+    FROM {t}"""
+
+
+OUTLIER_SHARE_SQL = "\nUNION ALL\n".join(_outlier_share(t, c, r) for t, c, r in _OUTLIER_COLUMNS)
+
+# -- streams (their final state equals a batch computation) ------------------------------
+
+STREAMED_WEB_TOTALS_SQL = f"""
+SELECT date, country_code, campaign_id, CAST(sum(sessions) AS BIGINT) AS sessions,
+  CAST(sum(signups) AS BIGINT) AS signups, CAST(sum(orders) AS BIGINT) AS orders,
+  CAST(sum(spend) AS DECIMAL(38,6)) AS spend
+FROM (SELECT {day_sql('date')} AS date, nullif(trim(country_code), '') AS country_code,
+        {cid_sql('campaign_id')} AS campaign_id, {count_sql('nb_of_sessions')} AS sessions,
+        {count_sql('nb_of_signups')} AS signups, {_limit_rule('nb_of_orders')} AS orders,
+        {amount_sql('total_spend_eur')} AS spend FROM web_orders) t
+GROUP BY 1, 2, 3"""
+
+STREAMED_QUARANTINE_SQL = f"""
+SELECT campaign_id, date, country_code, impressions, clicks, leads, fake_leads,
+  CASE WHEN clicks > impressions THEN 'Error: Total Clicks cannot exceed Total Impressions'
+    ELSE 'Error: Fake Leads cannot exceed Total Leads' END AS error_message, loaded_at
+FROM (SELECT {cid_sql('campaign_id')} AS campaign_id, {day_sql('date')} AS date, country_code,
+        {count_sql('total_impressions')} AS impressions, {count_sql('total_clicks')} AS clicks,
+        {_limit_rule('total_leads')} AS leads, {_limit_rule('total_fake_leads')} AS fake_leads, loaded_at
+      FROM leads_funnel) t
+WHERE clicks > impressions OR fake_leads > leads"""
+
+STREAMED_DEDUP_SQL = """
+SELECT DISTINCT date, currency, country_code, campaign_id, total_impressions, total_clicks, total_leads,
+  total_fake_leads, total_sqls, total_meeting_done, total_signed_leads, total_pos_lite_deals,
+  total_spend, loaded_at FROM leads_funnel"""
+
+HEAVY_CAMPAIGNS_SQL = f"""
+SELECT campaign_id, CAST(count(*) AS BIGINT) AS est_rows
+FROM (SELECT {cid_sql('campaign_id')} AS campaign_id FROM leads_funnel) t
+WHERE campaign_id IS NOT NULL GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM leads_funnel)"""

@@ -74,6 +74,11 @@ def read_untouched(spark: SparkSession, location: str, columns: Iterable[str]) -
     return df
 
 
+# Stands for an unquoted empty field while parsing; a control character that
+# never occurs in extract text, so only such fields become NULL.
+UNQUOTED_EMPTY = "\u0000"
+
+
 def read_csv_extract(
     spark: SparkSession,
     location: str,
@@ -92,7 +97,7 @@ def read_csv_extract(
         .option("inferSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", "")
+        .option("nullValue", UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("escape", '"')
         .option("multiLine", True)
