@@ -5,10 +5,10 @@ fixed limit. The mean rule replaces a count above a multiple of its
 whole-extract mean by the rounded mean, and can also be used just to flag
 such rows.
 
-The whole-extract means are one aggregation over the extract, run as a
-single scalar subquery: every mean comes out of the same pass with partial
-aggregation on each executor, and the per-row rules read them as
-constants. No row is moved to one partition to compute them.
+The whole-extract means are one aggregation over the extract: every mean
+comes out of the same pass with partial aggregation on each executor, and
+the per-row rules read them as constants. No row is moved to one partition
+to compute them.
 """
 
 from __future__ import annotations
@@ -28,17 +28,21 @@ def column_means(df: DataFrame, columns: Iterable[str]) -> dict[str, Column]:
     The mean is taken over every row whose raw value is not NULL; junk
     text counts as 0 and negatives as they are. The sum is exact and is
     divided as a double. A column with no value has a NULL mean.
+
+    All means come from one aggregation pass (partial sums on every
+    executor, one small merge); the single row of results is then used as
+    literals, so the per-row rules scan the table once more and no more.
     """
     columns = list(columns)
+    if not columns:
+        return {}
     fields = []
     for name in columns:
         value = measure_value(F.col(name))
         total, n = F.sum(value), F.count(value)
-        fields.append(
-            F.when(n > 0, total.cast("double") / n.cast("double")).alias(name)
-        )
-    means = df.select(F.struct(*fields).alias("means")).scalar()
-    return {name: means.getField(name) for name in columns}
+        fields.append(F.when(n > 0, total.cast("double") / n.cast("double")).alias(name))
+    row = df.agg(*fields).first()
+    return {name: F.lit(row[name]).cast("double") for name in columns}
 
 
 def above_mean(col: Column, mean: Column, factor: float = DEFAULT_RULES.mean_factor) -> Column:

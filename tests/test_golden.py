@@ -170,6 +170,6 @@ def test_fill_channel_5(spark):
             ("d", "x", ""), ("d", "x", None), ("e", "x", None), (None, None, "")]
     df = spark.createDataFrame(rows, "campaign_id string, channel_3 string, channel_5 string")
     filled = fill_from_group_max(df, "channel_5", ["campaign_id", "channel_3"]).collect()
-    got = sorted((r.campaign_id or "", r.channel_5 or "~") for r in filled)
+    got = sorted((r.campaign_id or "", "~" if r.channel_5 is None else r.channel_5) for r in filled)
     assert got == sorted([("c", "brand"), ("c", "generic"), ("c", "generic"), ("c", "generic"),
                           ("d", ""), ("d", ""), ("e", "~"), ("", "")])

@@ -26,8 +26,8 @@ def test_staging_has_no_unpartitioned_window(spark, small):
     for job in (jobs.staged_leads, jobs.staged_web):
         text = plan_text(job(spark, small))
         assert "Window" not in text
-        # Means are one scalar aggregation, merged into a single subquery.
-        assert "Subquery" in text
+        # Means are computed once beforehand; the staging pass reads constants.
+        assert "Subquery" not in text
 
 
 def test_funnel_alignment_reuses_aggregate_partitioning(spark, small):
