@@ -17,9 +17,11 @@ def read_stream(
     file_pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     conform_columns: bool = True,
+    recursive: bool = False,
 ) -> DataFrame:
     """Stream the Parquet files landing in ``folder``, optionally only those
     whose names match ``file_pattern`` (a glob such as ``web_orders*``).
+    With ``recursive`` the files may sit in subfolders, one per delivery.
 
     The schema is taken from the files already present and checked for the
     required ``columns``. With ``conform_columns`` the rows come out in the
@@ -31,6 +33,9 @@ def read_stream(
     if file_pattern:
         batch_reader = batch_reader.option("pathGlobFilter", file_pattern)
         reader = reader.option("pathGlobFilter", file_pattern)
+    if recursive:
+        batch_reader = batch_reader.option("recursiveFileLookup", True)
+        reader = reader.option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.schema(batch_reader.parquet(folder).schema).parquet(folder)

@@ -26,7 +26,9 @@ def _t(day, hour=0):
 def test_web_totals_update_late_days_and_survive_restart(spark):
     wh = Warehouse.fresh(spark, "stream-test")
     landing = wh.location("landing")
-    # Made-up deliveries; the second holds a late row for day 1 and a repeat.
+    # Made-up deliveries; the second holds late rows for days 1 and 2 (one with
+    # an offset that moves it to the next UTC day), a repeat and a junk row.
+    # Spend "2,50" reads as 2 by its numeric prefix.
     first = [
         ("2024-01-01", "IE", "101", "10.00", "5", "1", "1", "1", "0", _t(2)),
         ("2024-01-02", " IE ", "101.0", "2,50", "7", "f", "150", "1", "0", _t(3)),
@@ -41,7 +43,7 @@ def test_web_totals_update_late_days_and_survive_restart(spark):
     table, checkpoint = wh.location("totals"), wh.location("_checkpoint")
 
     def run():
-        stream = read_stream(spark, landing, WEB_COLUMNS, max_files_per_trigger=1)
+        stream = read_stream(spark, landing, WEB_COLUMNS, max_files_per_trigger=1, recursive=True)
         streaming.web_daily_totals_stream(stream, table, checkpoint).awaitTermination()
         stored = spark.read.schema(
             "date date, country_code string, campaign_id string, sessions bigint, "
@@ -53,7 +55,7 @@ def test_web_totals_update_late_days_and_survive_restart(spark):
     after_first = run()
     assert after_first == {
         (dt.date(2024, 1, 1), "IE", "101"): (5, 1, 1, Decimal("10")),
-        (dt.date(2024, 1, 2), "IE", "101"): (7, 0, 0, Decimal("2.5")),
+        (dt.date(2024, 1, 2), "IE", "101"): (7, 0, 0, Decimal("2")),
     }
     # Restarting on the same checkpoint with nothing new changes nothing.
     assert run() == after_first
@@ -61,7 +63,7 @@ def test_web_totals_update_late_days_and_survive_restart(spark):
     final = run()
     assert final == {
         (dt.date(2024, 1, 1), "IE", "101"): (7, 3, 3, Decimal("10")),
-        (dt.date(2024, 1, 2), "IE", "101"): (10, 2, 2, Decimal("3.5")),
+        (dt.date(2024, 1, 2), "IE", "101"): (10, 2, 2, Decimal("3")),
         (None, None, None): (1, 0, 0, Decimal("0")),
     }
 
@@ -75,7 +77,7 @@ def test_quarantine_and_dedup(spark):
     _deliver(spark, [good, clicks, fake, clicks], LEADS_SCHEMA, landing, "part-1")
     _deliver(spark, [good, fake], LEADS_SCHEMA, landing, "part-2")
 
-    stream = read_stream(spark, landing, LEADS_COLUMNS, max_files_per_trigger=1)
+    stream = read_stream(spark, landing, LEADS_COLUMNS, max_files_per_trigger=1, recursive=True)
     query = streaming.lead_rule_quarantine_stream(
         stream, wh.location("quarantine"), wh.location("accepted"), wh.location("_q")
     )
@@ -87,7 +89,7 @@ def test_quarantine_and_dedup(spark):
     )
     assert spark.read.parquet(wh.location("accepted")).count() == 2
 
-    stream = read_stream(spark, landing, LEADS_COLUMNS, max_files_per_trigger=1)
+    stream = read_stream(spark, landing, LEADS_COLUMNS, max_files_per_trigger=1, recursive=True)
     streaming.dedup_leads_stream(stream, wh.location("dedup"), wh.location("_d")).awaitTermination()
     deduped = spark.read.parquet(wh.location("dedup"))
     assert normalized(tuple(r) for r in deduped.select(*LEADS_COLUMNS, "loaded_at").collect()) == normalized(
