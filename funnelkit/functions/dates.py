@@ -13,6 +13,8 @@ DAY_PATTERN = (
     r"(?:Z|([+-])([0-9]{2}):([0-9]{2}))?)?$"
 )
 
+PLAIN_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
 SECONDS_PER_DAY = 86400
 
 
@@ -42,7 +44,12 @@ def day_value(col: Column) -> Column:
         offset_minute < 60
     )
     shift = F.floor(utc_seconds / F.lit(SECONDS_PER_DAY)).cast("int")
-    return F.when(col.rlike(DAY_PATTERN) & valid_clock, F.date_add(day, shift)).cast("date")
+    # A bare YYYY-MM-DD (the usual case) needs no time or offset handling.
+    return (
+        F.when(col.rlike(PLAIN_DAY_PATTERN), col.try_cast("date"))
+        .when(col.rlike(DAY_PATTERN) & valid_clock, F.date_add(day, shift))
+        .cast("date")
+    )
 
 
 def month_text(day: Column) -> Column:

@@ -64,8 +64,9 @@ def canonical_id(col: Column) -> Column:
     )
     signed = F.concat(F.when(sign == "-", F.lit("-")).otherwise(F.lit("")), plain)
 
-    damaged = col.rlike("^" + NUMBER_PATTERN + "$") & (
-        col.contains(".") | F.lower(col).contains("e+")
+    # The cheap test comes first, so plain ids never reach the pattern.
+    damaged = (col.contains(".") | col.contains("e+") | col.contains("E+")) & col.rlike(
+        "^" + NUMBER_PATTERN + "$"
     )
     return (
         F.when(~damaged | damaged.isNull(), col)

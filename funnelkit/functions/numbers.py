@@ -26,11 +26,18 @@ def count_value(col: Column) -> Column:
     NULL, blanks and signs included, gives 0. Never NULL, never negative.
     """
     digits = F.regexp_extract(col, r"^[0-9]+", 0)
-    return (
-        F.when(col.rlike(r"^[0-9]"), F.coalesce(digits.try_cast("long"), F.lit(LONG_MAX)))
-        .otherwise(F.lit(0))
-        .cast("long")
-    )
+    # Plain digit strings (the usual case) parse directly; others take the
+    # leading run of digits.
+    leading = F.coalesce(col.try_cast("long"), digits.try_cast("long"), F.lit(LONG_MAX))
+    return F.when(_starts_with_digit(col), leading).otherwise(F.lit(0)).cast("long")
+
+
+def _starts_with_digit(col: Column) -> Column:
+    return F.substring(col, 1, 1).between("0", "9")
+
+
+def _ends_with_digit(col: Column) -> Column:
+    return F.substring(col, -1, 1).between("0", "9")
 
 
 def number_prefix(col: Column) -> Column:
@@ -67,10 +74,17 @@ def measure_value(col: Column) -> Column:
     rather than failing the job.
     """
     prefix = number_prefix(col)
+    # A text that starts and ends with a digit and parses whole (the usual
+    # case) is its own numeric prefix; others are read by the pattern.
+    whole = F.when(_starts_with_digit(col) & _ends_with_digit(col), col.try_cast("decimal(38,6)"))
     return (
         F.when(col.isNull(), F.lit(None))
-        .when(prefix == "", F.lit(0))
-        .otherwise(prefix.try_cast("decimal(38,6)"))
+        .otherwise(
+            F.coalesce(
+                whole,
+                F.when(prefix == "", F.lit(0)).otherwise(prefix.try_cast("decimal(38,6)")),
+            )
+        )
         .cast("decimal(38,6)")
     )
 
