@@ -77,8 +77,20 @@ def staged_leads(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stage_leads_funnel(leads(spark, source_dir))
 
 
-def staged_web(spark: SparkSession, source_dir: str) -> DataFrame:
-    return staging.stage_web_orders(web(spark, source_dir), staged_leads(spark, source_dir))
+def staged_web(
+    spark: SparkSession, source_dir: str, leads_staged: DataFrame | None = None
+) -> DataFrame:
+    """Staged web orders, imputed from ``leads_staged`` (staged here when
+    not given)."""
+    if leads_staged is None:
+        leads_staged = staged_leads(spark, source_dir)
+    return staging.stage_web_orders(web(spark, source_dir), leads_staged)
+
+
+def staged_funnels(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Staged web orders and staged leads, the leads staged once for both."""
+    leads_staged = staged_leads(spark, source_dir)
+    return staged_web(spark, source_dir, leads_staged), leads_staged
 
 
 def staged_channels(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,7 +175,7 @@ def restart_after_stop(spark: SparkSession, source_dir: str, stop_after: int = 5
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures of both data tests over the staged funnels."""
-    return quality.data_test_results(staged_web(spark, source_dir), staged_leads(spark, source_dir))
+    return quality.data_test_results(*staged_funnels(spark, source_dir))
 
 
 # -- staging and marts, stored and read back -------------------------------------
@@ -270,12 +282,8 @@ def normalize_funnel_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def month_bucket(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct staged day of both funnels (NULL once), with its
     reporting month."""
-    days = (
-        staged_leads(spark, source_dir)
-        .select("date")
-        .unionByName(staged_web(spark, source_dir).select("date"))
-        .distinct()
-    )
+    web_staged, leads_staged = staged_funnels(spark, source_dir)
+    days = leads_staged.select("date").unionByName(web_staged.select("date")).distinct()
     return days.withColumn("month", month_text(F.col("date")))
 
 
@@ -357,11 +365,11 @@ def leads_monthly_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def align_funnels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.align_funnels_daily(staged_web(spark, source_dir), staged_leads(spark, source_dir))
+    return rollups.align_funnels_daily(*staged_funnels(spark, source_dir))
 
 
 def align_funnels_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rollups.align_funnels_monthly(staged_web(spark, source_dir), staged_leads(spark, source_dir))
+    return rollups.align_funnels_monthly(*staged_funnels(spark, source_dir))
 
 
 def _dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -468,13 +476,11 @@ def order_conversion_rate_monthly(spark: SparkSession, source_dir: str) -> DataF
 
 
 def _daily_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.daily_performance(
-        staged_web(spark, source_dir), staged_leads(spark, source_dir), _dimension(spark, source_dir)
-    )
+    return marts.daily_performance(*staged_funnels(spark, source_dir), _dimension(spark, source_dir))
 
 
 def _monthly_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return marts.monthly_performance(staged_web(spark, source_dir), staged_leads(spark, source_dir))
+    return marts.monthly_performance(*staged_funnels(spark, source_dir))
 
 
 def channel_performance_daily(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -490,9 +496,7 @@ def top_campaigns_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orphan_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.orphan_campaigns(
-        staged_web(spark, source_dir), staged_leads(spark, source_dir), staged_channels(spark, source_dir)
-    )
+    return reports.orphan_campaigns(*staged_funnels(spark, source_dir), staged_channels(spark, source_dir))
 
 
 def multi_channel_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -500,7 +504,7 @@ def multi_channel_campaigns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def violation_summary_daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.violation_summary_daily(staged_web(spark, source_dir), staged_leads(spark, source_dir))
+    return reports.violation_summary_daily(*staged_funnels(spark, source_dir))
 
 
 def _raw_funnels(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -533,7 +537,7 @@ def month_to_date_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def weekly_spend_change(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.weekly_spend_change(staged_web(spark, source_dir), staged_leads(spark, source_dir))
+    return reports.weekly_spend_change(*staged_funnels(spark, source_dir))
 
 
 def campaign_day_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
