@@ -14,6 +14,7 @@ from funnelkit.operators.quality import lead_violations, web_order_violations
 from funnelkit.plans import marts, staging
 from funnelkit.schemas import CHANNEL_COLUMNS, LEADS_COLUMNS, WEB_COLUMNS
 
+# Rows made up for the test, small enough to work the results out by hand.
 CHANNELS = [
     ("101", "Spring  Sale", "Always - On", "Paid Search", "search -shopping", "Brand"),
     ("101.000", "spring sale", "always-on", "paid search", "search-shopping", ""),
