@@ -7,8 +7,9 @@ samples become candidates, and candidates are verified on their shingles.
 
 A crowded band is not expanded into all its pairs. Each text is compared
 with the band's most central text first. Jaccard distance obeys the
-triangle inequality, so texts close to the centre are joined by it, and
-only texts away from it are compared with those they can still be close to.
+triangle inequality, so texts that the centres leave apart are compared only
+with those they can still be close to, and never within a group that already
+hangs together.
 """
 
 from __future__ import annotations
@@ -200,19 +201,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     ordered = (F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
     stars = _verified(centred.where("node != centre").select(*ordered), texts, weights).checkpoint()
     close = F.greatest("by_count", "by_weight") >= SIMILARITY
-    placed = centred.select("*", *ordered).join(stars, ["a", "b"]).select(
-        "band", "value", "node", "by_count", "by_weight", close.alias("close")
+    joined = components(stars.where(close).select("a", "b"))
+    part = F.coalesce("component", "node").alias("part")
+    parts = centred.join(joined, "node", "left").select("band", "value", "node", "centre", part)
+    central_part = parts.where("node = centre").select("band", "value", F.col("part").alias("main"))
+    placed = (
+        parts.where("node != centre")
+        .select("*", *ordered)
+        .join(stars, ["a", "b"])
+        .select("band", "value", "node", "part", "by_count", "by_weight")
     )
-    away = placed.where("not close").select(
-        "band", "value", *[F.col(c).alias(f"{c}_") for c in ("node", "by_count", "by_weight")]
+    # What already hangs together needs no further comparison.
+    away = placed.join(central_part, ["band", "value"]).where("part != main").select(
+        "band", "value", *[F.col(c).alias(f"{c}_") for c in ("node", "part", "by_count", "by_weight")]
     )
     reach = 1 - SIMILARITY + 1e-6
     near = (F.abs(F.col("by_count") - F.col("by_count_")) <= reach) | (
         F.abs(F.col("by_weight") - F.col("by_weight_")) <= reach
     )
-    rest = away.join(placed, ["band", "value"]).where(
-        near & (F.col("node") != F.col("node_")) & (F.col("close") | (F.col("node_") < F.col("node")))
-    )
+    rest = away.join(placed, ["band", "value"]).where(near & (F.col("part") != F.col("part_")))
     others = _verified(
         rest.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")),
         texts,
