@@ -12,6 +12,7 @@ REMEMBERED = 500_000
 #: Runs of letters and of anything else, where every tokenizer served here
 #: starts a new token. Apostrophes and rarer letters may join across them.
 RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
+LETTERS = re.compile(r"[a-zß-öø-ÿ]")
 JOINING = re.compile(r"['ªµº\u0100-\U0010ffff]")
 
 
@@ -27,6 +28,10 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # How the model writes each letter of a run.
+        letters = [c for c in map(chr, range(0x61, 0x100)) if LETTERS.fullmatch(c)]
+        spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {ord(c): spelled(c)[0][0] for c in letters}
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
@@ -35,8 +40,8 @@ class WordTokenizer:
         new = {r for runs in split.values() for r in runs if r not in self.runs}
         mixed = []
         for run in new:
-            if run.isascii() and run.isalpha() and run.islower():  # a single piece already
-                ids = [t.id for t in self.tokenizer.model.tokenize(run)]
+            if LETTERS.match(run):  # a single piece already
+                ids = [t.id for t in self.tokenizer.model.tokenize(run.translate(self.spelling))]
                 self.runs[run] = np.array(ids, self.kind).tobytes()
             else:
                 mixed.append(run)
