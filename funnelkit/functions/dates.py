@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 DAY_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?"
-    r"(?:Z|([+-])([0-9]{2}):([0-9]{2}))?)?$"
+    r"(?:Z|([+-])([0-9]{2}):([0-9]{2}))?)?\z"
 )
 
-PLAIN_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PLAIN_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 SECONDS_PER_DAY = 86400
 

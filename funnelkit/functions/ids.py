@@ -16,8 +16,9 @@ from funnelkit.functions.numbers import NUMBER_PATTERN
 # Largest canonical form: as many digits as a decimal(38,10) can hold.
 MAX_INTEGER_DIGITS = 28
 MAX_FRACTION_DIGITS = 10
+MAX_EXPONENT = 1_000_000_000
 
-_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
+_PARTS = r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?\z"
 
 
 def canonical_id(col: Column) -> Column:
@@ -41,6 +42,8 @@ def canonical_id(col: Column) -> Column:
     leading_zeros = F.length(F.regexp_extract(digits, r"^(0*)", 1))
     significant = F.regexp_extract(digits, r"^0*([0-9]*?)0*$", 1)
     exponent = F.when(exponent_text == "", F.lit(0)).otherwise(exponent_text.try_cast("int"))
+    # An exponent beyond any text's length leaves no value of 28 digits.
+    exponent = F.when(exponent.between(-MAX_EXPONENT, MAX_EXPONENT), exponent)
 
     # Position of the decimal point counted from the first significant digit.
     point = F.length(integer_part) + exponent - leading_zeros
@@ -66,7 +69,7 @@ def canonical_id(col: Column) -> Column:
 
     # The cheap test comes first, so plain ids never reach the pattern.
     damaged = (col.contains(".") | col.contains("e+") | col.contains("E+")) & col.rlike(
-        "^" + NUMBER_PATTERN + "$"
+        "^" + NUMBER_PATTERN + r"\z"
     )
     return (
         F.when(~damaged | damaged.isNull(), col)

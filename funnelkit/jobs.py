@@ -10,8 +10,10 @@ back from it.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelkit.functions.dates import day_value, month_text
 from funnelkit.functions.ids import canonical_id
@@ -614,10 +616,20 @@ def deals_on_spend_regression(spark: SparkSession, source_dir: str) -> DataFrame
 
 def _stream(spark: SparkSession, source_dir: str, name: str, columns, conform_columns=True) -> DataFrame:
     return streaming_sources.read_stream(
-        spark, source_dir, columns, file_pattern=f"{name}.parquet", conform_columns=conform_columns
+        spark, _location(source_dir, name), columns, conform_columns=conform_columns
     )
 
 
+def _streamed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """What a stream stored; an empty table if it had nothing to store."""
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def stream_web_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily web totals kept by a streaming query over the web extract."""
     wh = Warehouse.fresh(spark, "stream-web-totals")
@@ -638,16 +650,16 @@ def stream_web_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_lead_rule_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leads rows diverted to quarantine by a streaming query."""
     wh = Warehouse.fresh(spark, "stream-quarantine")
+    stream = _stream(spark, source_dir, "leads_funnel", LEADS_COLUMNS)
+    quarantined = streaming_jobs.lead_rule_check(stream).select(*streaming_jobs.QUARANTINE_COLUMNS).schema
     query = streaming_jobs.lead_rule_quarantine_stream(
-        _stream(spark, source_dir, "leads_funnel", LEADS_COLUMNS),
+        stream,
         wh.location("quarantine"),
         wh.location("accepted"),
         wh.location("_checkpoint"),
     )
     query.awaitTermination()
-    return spark.read.parquet(wh.location("quarantine")).select(
-        *streaming_jobs.QUARANTINE_COLUMNS
-    )
+    return _streamed(spark, wh.location("quarantine"), quarantined)
 
 
 def stream_dedup_raw_leads(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -658,4 +670,4 @@ def stream_dedup_raw_leads(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     query = streaming_jobs.dedup_leads_stream(stream, wh.location("leads"), wh.location("_checkpoint"))
     query.awaitTermination()
-    return spark.read.parquet(wh.location("leads")).select(*LEADS_COLUMNS, "loaded_at")
+    return _streamed(spark, wh.location("leads"), stream.schema)

@@ -426,13 +426,13 @@ def cleaning_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     results = []
     for table, (counts, spend) in AUDITED_COLUMNS.items():
         df = raw[table]
-        expected = {c: r"^[0-9]+$" for c in counts}
-        expected[spend] = "^" + NUMBER_PATTERN + "$"
+        expected = {c: r"^[0-9]+\z" for c in counts}
+        expected[spend] = "^" + NUMBER_PATTERN + r"\z"
         columns = [*counts, spend]
 
         def kinds(c: str) -> list[Column]:
             value = F.col(c)
-            blank = value.rlike(r"^ *$")
+            blank = value.rlike(r"^ *\z")
             return [
                 F.count(F.when(value.isNull(), 1)).alias(f"{c}__null"),
                 F.count(F.when(blank, 1)).alias(f"{c}__blank"),

@@ -84,13 +84,18 @@ def read_csv_extract(
     location: str,
     columns: Iterable[str],
     timestamp_columns: Iterable[str] = (LOAD_TIME_COLUMN,),
+    multi_line: bool = True,
 ) -> DataFrame:
     """Bulk-load an extract delivered as CSV files with a header line.
 
     Every value is read as text, blanks at the edges included. An unquoted
     empty field is NULL and a quoted empty field is the empty string, so
     the distinction the loader made survives. Load times are ISO text and
-    become timestamps.
+become timestamps.
+
+    Files whose headers differ from each other fail the load. With
+    ``multi_line`` off, values may not hold line breaks and large files are
+    split over tasks.
     """
     raw = (
         spark.read.option("header", True)
@@ -100,7 +105,8 @@ def read_csv_extract(
         .option("nullValue", UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
         .csv(location)
     )

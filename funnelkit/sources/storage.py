@@ -91,4 +91,10 @@ class Warehouse:
         return self.spark.read.schema(schema).parquet(self.location(name)).select(*schema.names)
 
     def row_count(self, name: str) -> int:
-        return self.spark.read.parquet(self.location(name)).count()
+        """Rows of a stored table; one written without any rows has 0."""
+        try:
+            return self.spark.read.parquet(self.location(name)).count()
+        except AnalysisException as error:
+            if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+                return 0
+            raise

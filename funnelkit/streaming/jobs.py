@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from funnelkit.functions.dates import day_value
 from funnelkit.functions.ids import canonical_id
@@ -191,28 +192,50 @@ def lead_rule_quarantine_stream(
     return writer.start()
 
 
+def keep_new_rows(output_path: str):
+    """Handler that stores the rows of a batch that no earlier batch brought.
+
+    Copies are equal in every column (NULL equal to NULL), load time included,
+    so only stored rows of the batch's own load days are read. Each batch has
+    a folder of its own, which a replay after a stop writes anew.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.to_date("loaded_at")
+        new = batch.distinct()
+        if batch_id > 0:
+            days = [r[0] for r in batch.select(day).distinct().collect()]
+            layout = StructType(
+                [*batch.schema, StructField("load_batch", LongType()), StructField("load_day", DateType())]
+            )
+            stored = spark.read.schema(layout).parquet(output_path)
+            earlier = stored.where((F.col("load_batch") < batch_id) & F.col("load_day").isin(days))
+            new = new.subtract(earlier.select(*batch.columns))
+        (
+            new.withColumn("load_day", day)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("load_day")
+            .parquet(f"{output_path}/load_batch={batch_id}")
+        )
+
+    return handle
+
+
 def dedup_leads_stream(
     raw_leads_stream: DataFrame,
     output_path: str,
     checkpoint_path: str,
-    delay: str = "1 day",
     available_now: bool = True,
 ):
     """Start the query that keeps the first copy of each delivered row.
 
-    Copies are rows equal in every column, load time included (NULL equal
-    to NULL). A copy shares its load time with the first delivery, so once
-    the watermark (latest load time seen minus ``delay``) passes a row's
-    load time no copy of it can still be pending and its state is dropped.
+    A row is kept however late it first arrives. The stored rows themselves
+    tell which copies to drop, so no state grows with the stream.
     """
-    deduped = raw_leads_stream.withWatermark("loaded_at", delay).dropDuplicates(
-        raw_leads_stream.columns
-    )
-    writer = (
-        deduped.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", output_path)
-        .option("checkpointLocation", checkpoint_path)
+    writer = raw_leads_stream.writeStream.foreachBatch(keep_new_rows(output_path)).option(
+        "checkpointLocation", checkpoint_path
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

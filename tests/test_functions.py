@@ -132,3 +132,9 @@ def test_guarded_ratio(spark):
     )
     got = [r.r for r in df.select(guarded_ratio(F.col("n"), F.col("d")).alias("r")).collect()]
     assert got == [0.25, 0.0, 0.0, 0.0, None, 3.5]
+
+
+def test_trailing_newlines_and_absurd_exponents_are_not_repaired(spark):
+    odd = ["123.0\n", "1.5e+2147483647", "1.5e+99999999999999999999", "0.0e+2147483647"]
+    assert apply(spark, canonical_id, odd) == [*odd[:3], "0"]
+    assert apply(spark, day_value, ["2024-01-31\n", "2024-01-31T10:00\n"]) == [None, None]

@@ -95,3 +95,18 @@ def test_quarantine_and_dedup(spark):
     assert normalized(tuple(r) for r in deduped.select(*LEADS_COLUMNS, "loaded_at").collect()) == normalized(
         {good, clicks, fake}
     )
+
+
+def test_dedup_keeps_rows_that_first_arrive_late(spark):
+    """Made-up deliveries; the last brings older load times and old copies."""
+    wh = Warehouse.fresh(spark, "stream-late")
+    landing = wh.location("landing")
+    row = ("2024-01-01", "EUR", "IE", "101", "100", "10", "5", "1", "0", "0", "0", "0", "1.00")
+    other = ("2024-01-01", "EUR", "IE", "102", "100", "10", "5", "1", "0", "0", "0", "0", None)
+    batches = [[(*row, _t(20))], [(*row, _t(21)), (*row, _t(20))], [(*other, _t(3)), (*row, _t(20)), (*other, _t(3))]]
+    for number, rows in enumerate(batches):
+        _deliver(spark, rows, LEADS_SCHEMA, landing, f"part-{number}")
+        stream = read_stream(spark, landing, LEADS_COLUMNS, max_files_per_trigger=1, recursive=True)
+        streaming.dedup_leads_stream(stream, wh.location("out"), wh.location("_c")).awaitTermination()
+    kept = spark.read.parquet(wh.location("out")).select(*LEADS_COLUMNS, "loaded_at").collect()
+    assert normalized(tuple(r) for r in kept) == normalized({r for rows in batches for r in rows})
