@@ -12,7 +12,7 @@ REMEMBERED = 500_000
 #: Runs of letters and of anything else, where every tokenizer served here
 #: starts a new token. Apostrophes and rarer letters may join across them.
 RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
-LETTERS = re.compile(r"[a-zß-öø-ÿ]")
+LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 JOINING = re.compile(r"['ªµº\u0100-\U0010ffff]")
 
 
@@ -40,7 +40,7 @@ class WordTokenizer:
         new = {r for runs in split.values() for r in runs if r not in self.runs}
         mixed = []
         for run in new:
-            if LETTERS.match(run):  # a single piece already
+            if LETTERS.fullmatch(run):  # a single piece already
                 ids = [t.id for t in self.tokenizer.model.tokenize(run.translate(self.spelling))]
                 self.runs[run] = np.array(ids, self.kind).tobytes()
             else:
