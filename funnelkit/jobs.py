@@ -381,9 +381,7 @@ def _dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def attach_channels_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Aligned daily rows repeated once per channel tuple of their campaign."""
     aligned = align_funnels_daily(spark, source_dir)
-    attached = rollups.attach_channels(
-        aligned, marts.sized_for_broadcast(_dimension(spark, source_dir))
-    )
+    attached = rollups.attach_channels(aligned, _dimension(spark, source_dir))
     return attached.select(
         "date",
         "country_code",
@@ -615,15 +613,17 @@ def deals_on_spend_regression(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _stream(spark: SparkSession, source_dir: str, name: str, columns, conform_columns=True) -> DataFrame:
+    # As a pattern, the name fits an extract of one file and a folder of files.
+    location = f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
     return streaming_sources.read_stream(
-        spark, _location(source_dir, name), columns, conform_columns=conform_columns
+        spark, location, columns, conform_columns=conform_columns
     )
 
 
 def _streamed(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """What a stream stored; an empty table if it had nothing to store."""
     try:
-        return spark.read.schema(schema).parquet(location)
+        return spark.read.schema(schema).parquet(location).select(*schema.names)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)

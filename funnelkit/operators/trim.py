@@ -15,6 +15,8 @@ executor replays at most a few rounds.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,6 @@ def iterative_trim(
     group: str,
     value: str,
     factor: float = DEFAULT_RULES.mean_factor,
-    max_rounds: int = 10_000,
 ) -> DataFrame:
     """Trim ``value`` (a decimal column; NULLs left out) per ``group`` (NULL
     is one group).
@@ -64,7 +65,7 @@ def iterative_trim(
         .checkpoint(eager=True)
     )
     previous = None
-    for round_number in range(1, max_rounds + 1):
+    for round_number in itertools.count(1):
         # One pass over the histogram joined to its group's state (constant
         # per group): the state is read once per round.
         rows = hist.join(
@@ -104,8 +105,6 @@ def iterative_trim(
         previous = state
         if remaining == 0:
             break
-    else:
-        raise RuntimeError(f"trimming did not settle within {max_rounds} rounds")
 
     result = state.select(
         group,

@@ -12,10 +12,6 @@ from funnelkit.schemas import CHANNEL_DIMENSION
 
 DIMENSION_COLUMNS = ("campaign_id", "channel_3", "channel_4", "channel_5")
 
-# Largest dimension that is sent whole to every executor for the daily
-# join; a larger one is joined by a shuffle instead.
-DIMENSION_BROADCAST_ROWS = 2_000_000
-
 
 def channel_dimension(staged_channels: DataFrame) -> DataFrame:
     """Distinct campaign and channel tuples with a surrogate ``channel_key``.
@@ -29,11 +25,6 @@ def channel_dimension(staged_channels: DataFrame) -> DataFrame:
     return number_rows(tuples, order, "channel_key").select(*CHANNEL_DIMENSION.names)
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int = DIMENSION_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a row count proves it small."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def daily_performance(
     staged_web: DataFrame, staged_leads: DataFrame, dimension: DataFrame
 ) -> DataFrame:
@@ -47,7 +38,7 @@ def daily_performance(
     and is not a roll-up of this table.
     """
     aligned = align_funnels_daily(staged_web, staged_leads)
-    return daily_fact(attach_channels(aligned, sized_for_broadcast(dimension)))
+    return daily_fact(attach_channels(aligned, dimension))
 
 
 def monthly_performance(staged_web: DataFrame, staged_leads: DataFrame) -> DataFrame:
