@@ -77,7 +77,10 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
         F.transform(found, F.length).alias("run"),
         F.transform(judged, F.length).alias("size"),
     )
-    start = lambda acc, p: acc["at"] + p["gap"]
+
+    def start(acc: Column, piece: Column) -> Column:
+        return acc["at"] + piece["gap"]
+
     spans = F.aggregate(
         pieces,
         F.struct(

@@ -53,9 +53,10 @@ def parsed(pages: DataFrame, url: str = "url") -> DataFrame:
     """The pages as ``row``, with ``host`` (A-Z lower-cased) and ``path``.
     Both are empty for a null address and one without ``://``."""
     address = F.coalesce(F.col(url), F.lit(""))
-    part = lambda i: F.regexp_extract(address, r"(?s)^.*?://([^/?#]*)([^?#]*)", i)
-    host = F.translate(part(1), ascii_uppercase, ascii_lowercase)
-    return pages.select(F.struct("*").alias("row"), host.alias("host"), part(2).alias("path"))
+    shape = r"(?s)^.*?://([^/?#]*)([^?#]*)"
+    host = F.translate(F.regexp_extract(address, shape, 1), ascii_uppercase, ascii_lowercase)
+    path = F.regexp_extract(address, shape, 2)
+    return pages.select(F.struct("*").alias("row"), host.alias("host"), path.alias("path"))
 
 
 def _fitting(rules: tuple[HostRule, ...], value) -> Column:
