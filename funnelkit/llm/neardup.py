@@ -6,10 +6,9 @@ weighted Jaccard similarity says; texts that agree on a whole band of
 samples become candidates, and candidates are verified on their shingles.
 
 A crowded band is not expanded into all its pairs. Each text is compared
-with the band's most central text first. Jaccard distance obeys the
-triangle inequality, so texts that the centres leave apart are compared only
-with those they can still be close to, and never within a group that already
-hangs together.
+with the band's most central text first. Texts that the centres leave apart
+are compared only with those that share one of their rarest shingles, which
+similar texts must, and never within a group that already hangs together.
 """
 
 from __future__ import annotations
@@ -33,6 +32,8 @@ BANDS, ROWS = 16, 4
 #: Counters for document frequencies. A shingle's share of the documents is
 #: overstated by about (words per text / counters), whatever the corpus size.
 COUNTERS = 1 << 16
+#: Ratio between the bounds of neighbouring classes of total weight.
+CLASS_STEP = 1.02
 
 
 def _encoded(texts: pd.Series) -> list[bytes]:
@@ -140,6 +141,55 @@ def similarities(left: list[bytes], right: list[bytes], weights: np.ndarray) ->
     return out
 
 
+def rare_keys(texts: list[bytes], weights: np.ndarray, lighter: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (text, key) of which two similar texts share at least one.
+
+    Shingles are ordered from rare to frequent. With a similarity of s or
+    more, texts of total weights v <= w share a weight of s / (1 + s) * (v + w),
+    so what either has before the first common shingle weighs no more than the
+    rest. A key is a shingle in that reach, the measure and the class of v: a
+    text has keys of its own class as the lighter one of a pair, and of every
+    class that v can be in as the heavier one.
+    """
+    share = SIMILARITY / (1 + SIMILARITY)
+    step = np.log(CLASS_STEP)
+    owners, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for a, b in blocks(texts):
+        of, found, count = word_shingles(texts[a:b], SHINGLE_WORDS)
+        if not len(of):
+            continue
+        rarity = weights[found % COUNTERS].astype(float)
+        order = np.lexsort((found, -rarity, of))
+        of, found, count, rarity = of[order], found[order], count[order].astype(float), rarity[order]
+        for measure, weight in enumerate((count, count * rarity)):
+            totals = np.bincount(of, weight, minlength=b - a)
+            before = np.cumsum(weight) - weight - (np.cumsum(totals) - totals)[of]
+            total = totals[of]
+            own = np.floor(np.log(total) / step + (0 if lighter else 1e-9)).astype(np.int64)
+            for below in range(1 if lighter else int(-np.log(SIMILARITY) / step) + 2):
+                least = total if lighter else np.maximum(CLASS_STEP ** (own - below), SIMILARITY * total)
+                reached = before <= total - share * (least + total) + 1e-6 * total
+                salt = (2 * (own[reached] - below) + measure).astype(np.uint64)
+                owners.append(a + of[reached])
+                keys.append(mixed(found[reached] + mixed(salt)).view(np.int64))
+    return np.concatenate(owners), np.concatenate(keys)
+
+
+def _keyed(texts: DataFrame, weights: np.ndarray, lighter: bool) -> DataFrame:
+    """``node``, ``part``, ``away`` and ``key`` for every key of every text."""
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            encoded = _encoded(batch["text"])
+            for a, b in blocks(encoded):
+                owner, key = rare_keys(encoded[a:b], weights, lighter)
+                yield batch[["node", "part", "away"]].iloc[a + owner].assign(key=key)
+
+    return texts.select("node", "part", "away", "text").mapInPandas(
+        expand, "node binary, part binary, away boolean, key long"
+    )
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
     """The pairs (a, b) with ``by_count`` and ``by_weight`` similarity."""
 
@@ -207,19 +257,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     central_part = parts.where("node = centre").select("band", "value", F.col("part").alias("main"))
     placed = (
         parts.where("node != centre")
-        .select("*", *ordered)
-        .join(stars, ["a", "b"])
-        .select("band", "value", "node", "part", "by_count", "by_weight")
+        .join(central_part, ["band", "value"])
+        .select("band", "value", "node", "part", (F.col("part") != F.col("main")).alias("away"))
     )
     # What already hangs together needs no further comparison.
-    away = placed.join(central_part, ["band", "value"]).where("part != main").select(
-        "band", "value", *[F.col(c).alias(f"{c}_") for c in ("node", "part", "by_count", "by_weight")]
+    open_bands = placed.where("away").select("band", "value").distinct()
+    unsettled = (
+        placed.join(open_bands, ["band", "value"], "left_semi")
+        .groupBy("node", "part")
+        .agg(F.max("away").alias("away"))
+        .join(texts, "node")
+    )
+    heavier = _keyed(unsettled, weights, lighter=False).select(
+        "key", *[F.col(c).alias(f"{c}_") for c in ("node", "part", "away")]
     )
-    reach = 1 - SIMILARITY + 1e-6
-    near = (F.abs(F.col("by_count") - F.col("by_count_")) <= reach) | (
-        F.abs(F.col("by_weight") - F.col("by_weight_")) <= reach
+    rest = (
+        _keyed(unsettled, weights, lighter=True)
+        .join(heavier, "key")
+        .where((F.col("part") != F.col("part_")) & (F.col("away") | F.col("away_")))
     )
-    rest = away.join(placed, ["band", "value"]).where(near & (F.col("part") != F.col("part_")))
     others = _verified(
         rest.select(F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b")),
         texts,
