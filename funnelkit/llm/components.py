@@ -23,20 +23,27 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return new.where("a != b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node points to one other, which points nowhere."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")).union(
+        edges.select("b", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("out").alias("out"), F.max("into").alias("into"))
+    return nodes.where("out > 1 or (out = 1 and into = 1)").agg(F.count("*")).first()[0] == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its least node) for all nodes of the edges.
 
     ``edges`` has columns ``a`` and ``b``. Large-star and small-star steps
-    take turns until nothing changes; the number of turns grows with the
-    logarithm of the graph's size, and each state is checkpointed.
+    take turns until each component is a star around its least node; the
+    number of turns grows with the logarithm of the graph's size, and each
+    state is checkpointed.
     """
-    now = edges.select("a", "b").where("a != b").distinct().checkpoint()
-    seen = None
+    now = edges.select("a", "b").where("a != b").distinct()
     while True:
         now = _stars(_stars(now, larger=True), larger=False).checkpoint()
-        state = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
+        if _settled(now):
             break
-        seen = state
     tied = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return tied.union(now.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
