@@ -639,12 +639,8 @@ def stream_web_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.location("_checkpoint"),
     )
     query.awaitTermination()
-    return spark.read.schema(
-        "date date, country_code string, campaign_id string, sessions bigint, signups bigint, "
-        "orders bigint, spend decimal(38,6)"
-    ).parquet(wh.location("web_daily_totals")).select(
-        "date", "country_code", "campaign_id", "sessions", "signups", "orders", "spend"
-    )
+    layout = StructType.fromDDL(streaming_jobs.WEB_STREAM_LAYOUT)
+    return streaming_jobs.current_totals(_streamed(spark, wh.location("web_daily_totals"), layout))
 
 
 def stream_lead_rule_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -45,9 +45,16 @@ def column_means(df: DataFrame, columns: Iterable[str]) -> dict[str, Column]:
     return {name: F.lit(row[name]).cast("double") for name in columns}
 
 
+def _reads_above(col: Column, value: Column, threshold: Column) -> Column:
+    """Whether a raw count exceeds the threshold. One too large to be read
+    (text that is there, without a value or a minus sign) exceeds any."""
+    too_large = threshold.isNotNull() & col.isNotNull() & ~F.ltrim(col).startswith("-")
+    return F.coalesce(value > threshold, too_large)
+
+
 def above_mean(col: Column, mean: Column, factor: float = DEFAULT_RULES.mean_factor) -> Column:
     """True where a raw count reads above ``factor`` times the mean."""
-    return measure_value(col).cast("double") > mean * F.lit(factor)
+    return _reads_above(col, measure_value(col).cast("double"), mean * F.lit(factor))
 
 
 def replace_above_mean(
@@ -71,7 +78,7 @@ def zero_above_limit(col: Column, limit: int = DEFAULT_RULES.count_limit) -> Col
     """Limit rule: a raw value reading above ``limit`` gives 0, not the
     limit; otherwise the leading-digit count."""
     return (
-        F.when(measure_value(col) > F.lit(limit), F.lit(0))
+        F.when(_reads_above(col, measure_value(col), F.lit(limit)), F.lit(0))
         .otherwise(count_value(col))
         .cast("long")
     )

@@ -22,12 +22,15 @@ WAREHOUSE_DIR_CONF = "spark.sql.warehouse.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder that the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir``. Where a session leaves it unset,
-    a folder inside the SQL warehouse (also shared by every executor) is
-    used and registered as the checkpoint folder.
+    Read from ``spark.checkpoint.dir``. A local session may leave it unset:
+    a folder inside the SQL warehouse is then used and registered as the
+    checkpoint folder. On a cluster that folder could be one machine's own,
+    so an unset one is an error there.
     """
     folder = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_CONF} to a folder that all executors share")
         folder = spark.conf.get(WAREHOUSE_DIR_CONF).rstrip("/") + "/funnelkit-checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)

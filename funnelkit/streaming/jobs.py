@@ -5,20 +5,19 @@ sinks that tolerate a replayed micro-batch, so a stopped job restarted on
 the same checkpoint neither loses nor double counts rows.
 
 * :func:`web_daily_totals_stream` keeps daily web totals current: a
-  stateful aggregation emits the groups a micro-batch changed, and each
-  batch upserts those groups into a date-partitioned table. Late rows
+  stateful aggregation emits the groups a micro-batch changed, each batch
+  stores them in its own folder, and readers take the latest. Late rows
   update their own day however late they are, so the state is not
   trimmed by a watermark; it holds one row per stored group.
 * :func:`lead_rule_quarantine_stream` diverts rows breaking a funnel rule
   into a quarantine table and passes the others on; each batch replaces
   its own partition of both tables, so a replay leaves no duplicate.
-* :func:`dedup_leads_stream` drops exact re-deliveries, with state bounded
-  by a watermark on the load time, into an exactly-once file sink.
+* :func:`dedup_leads_stream` drops exact re-deliveries by comparing each
+  batch with the stored rows of its load days.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
@@ -31,6 +30,11 @@ from funnelkit.operators.quality import first_broken_rule, lead_rules
 from funnelkit.settings import DEFAULT_RULES, CleaningRules
 
 WEB_STREAM_KEYS = ("date", "country_code", "campaign_id")
+WEB_STREAM_TOTALS = ("sessions", "signups", "orders", "spend")
+WEB_STREAM_LAYOUT = (
+    "date date, country_code string, campaign_id string, sessions bigint, signups bigint, "
+    "orders bigint, spend decimal(38,6), load_batch bigint"
+)
 
 
 def clean_web_stream_rows(raw_web: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -58,49 +62,30 @@ def web_daily_totals(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def _same_key(left: DataFrame, right: DataFrame, keys) -> Column:
-    condition = None
-    for key in keys:
-        term = left[key].eqNullSafe(right[key])
-        condition = term if condition is None else condition & term
-    return condition
-
+def store_changed_totals(table_path: str):
+    """A micro-batch writer that stores the groups a batch changed.
 
-def upsert_by_date(table_path: str):
-    """A micro-batch writer that replaces the changed groups in a table
-    partitioned by ``date``.
-
-    Only the dates present in the batch are read and rewritten. Emitted
-    rows carry the full totals of their group, so replaying a batch writes
-    the same rows again.
+    Each batch has a folder of its own and never touches an earlier one, so
+    a stop at any moment loses nothing: the replay writes the folder anew.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*WEB_STREAM_KEYS, "sessions", "signups", "orders", "spend")
-        try:
-            stored = spark.read.schema(changed.schema).parquet(table_path)
-        except AnalysisException:
-            stored = None
-        if stored is None:
-            merged = changed
-        else:
-            dates = changed.select("date").distinct()
-            kept = stored.join(dates, stored["date"].eqNullSafe(dates["date"]), "left_semi")
-            kept = kept.join(changed, _same_key(kept, changed, WEB_STREAM_KEYS), "left_anti")
-            merged = kept.select(*changed.columns).unionByName(changed)
-        # Materialize before the write, which replaces the files just read.
-        merged = merged.checkpoint(eager=True)
         (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("date")
-            .parquet(table_path)
+            batch.select(*WEB_STREAM_KEYS, *WEB_STREAM_TOTALS)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .parquet(f"{table_path}/load_batch={batch_id}")
         )
 
     return write
 
 
+def current_totals(stored: DataFrame) -> DataFrame:
+    """The latest totals of every group, from the stored rows of all batches."""
+    latest = F.max_by(F.struct(*WEB_STREAM_TOTALS), "load_batch").alias("latest")
+    return stored.groupBy(*WEB_STREAM_KEYS).agg(latest).select(*WEB_STREAM_KEYS, "latest.*")
+
+
 def web_daily_totals_stream(
     raw_web_stream: DataFrame,
     table_path: str,
@@ -108,11 +93,12 @@ def web_daily_totals_stream(
     rules: CleaningRules = DEFAULT_RULES,
     available_now: bool = True,
 ):
-    """Start the query that keeps daily web totals in ``table_path``."""
+    """Start the query that keeps daily web totals in ``table_path``; read
+    them with :func:`current_totals`."""
     totals = web_daily_totals(clean_web_stream_rows(raw_web_stream, rules))
     writer = (
         totals.writeStream.outputMode("update")
-        .foreachBatch(upsert_by_date(table_path))
+        .foreachBatch(store_changed_totals(table_path))
         .option("checkpointLocation", checkpoint_path)
     )
     if available_now:

@@ -18,6 +18,7 @@ from funnelkit.functions import (
     normalize_label,
     week_start,
 )
+from funnelkit.operators.outliers import flag_above_mean, zero_above_limit
 
 
 def apply(spark, fn, values, type_name="string"):
@@ -25,6 +26,14 @@ def apply(spark, fn, values, type_name="string"):
     return [row.out for row in df.select("i", fn(F.col("v")).alias("out")).orderBy("i").collect()]
 
 
+def test_unreadably_large_counts_exceed_every_threshold(spark):
+    values = ["9" * 33, "1e40", "-" + "9" * 33, "100", "101", "junk", None]
+    assert apply(spark, zero_above_limit, values) == [0, 0, 0, 100, 0, 0, 0]
+    flags = apply(spark, lambda c: flag_above_mean(c, F.lit(80.0)), values)
+    assert flags == [1, 1, 0, 0, 0, 0, 0]
+    assert apply(spark, lambda c: flag_above_mean(c, F.lit(None).cast("double")), values) == [0] * 7
+
+
 def test_labels(spark):
     values = ["search -shopping", "Always - On", "demand gen", "Demand Gen", "a   b", None, " Paid  Social "]
     assert apply(spark, normalize_label, values) == [

@@ -45,10 +45,9 @@ def test_web_totals_update_late_days_and_survive_restart(spark):
     def run():
         stream = read_stream(spark, landing, WEB_COLUMNS, max_files_per_trigger=1, recursive=True)
         streaming.web_daily_totals_stream(stream, table, checkpoint).awaitTermination()
-        stored = spark.read.schema(
-            "date date, country_code string, campaign_id string, sessions bigint, "
-            "signups bigint, orders bigint, spend decimal(38,6)"
-        ).parquet(table)
+        stored = streaming.current_totals(
+            spark.read.schema(streaming.WEB_STREAM_LAYOUT).parquet(table)
+        )
         return {(r.date, r.country_code, r.campaign_id): (r.sessions, r.signups, r.orders, r.spend)
                 for r in stored.collect()}
 
@@ -66,6 +65,11 @@ def test_web_totals_update_late_days_and_survive_restart(spark):
         (dt.date(2024, 1, 2), "IE", "101"): (10, 2, 2, Decimal("3")),
         (None, None, None): (1, 0, 0, Decimal("0")),
     }
+    # A batch that is written again, as after a stop inside its write, changes nothing.
+    layout = spark.read.schema(streaming.WEB_STREAM_LAYOUT)
+    last = layout.parquet(table).where("load_batch = 1").checkpoint()
+    streaming.store_changed_totals(table)(last, 1)
+    assert run() == final
 
 
 def test_quarantine_and_dedup(spark):
