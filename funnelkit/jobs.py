@@ -312,12 +312,13 @@ def flag_web_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def valid_order_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Valid orders of each web row."""
-    return staged_web(spark, source_dir).select("nb_of_valid_order")
+    return web(spark, source_dir).select(staging.valid_orders().alias("nb_of_valid_order"))
 
 
 def valid_leads_per_row(spark: SparkSession, source_dir: str) -> DataFrame:
     """Leads, fake leads and valid leads of each leads row."""
-    return staged_leads(spark, source_dir).select("total_leads", "total_fake_leads", "valid_leads")
+    columns = staging.valid_leads()
+    return leads(spark, source_dir).select(*[value.alias(name) for name, value in columns.items()])
 
 
 def fill_channel_5(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ cleaned value as ``source_<name>`` for audit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.functions.dates import day_value
@@ -114,6 +114,23 @@ def clean_web_rows(raw_web: DataFrame) -> DataFrame:
     )
 
 
+def valid_orders() -> Column:
+    """A raw web row's order count when it has at least one order and at
+    least as many items ordered, else 0. No outlier rule applies."""
+    orders = count_value(F.col("nb_of_orders"))
+    items = count_value(F.col("nb_of_poslite_items_ordered"))
+    return F.when((orders >= 1) & (items >= orders), orders).otherwise(F.lit(0)).cast("long")
+
+
+def valid_leads(rules: CleaningRules = DEFAULT_RULES) -> dict[str, Column]:
+    """A raw leads row's leads and fake leads under the limit rule, and
+    their difference, which may be negative."""
+    total, fake = (
+        zero_above_limit(F.col(c), rules.count_limit) for c in ("total_leads", "total_fake_leads")
+    )
+    return {"total_leads": total, "total_fake_leads": fake, "valid_leads": (total - fake).cast("long")}
+
+
 def stage_web_orders(
     raw_web: DataFrame, staged_leads: DataFrame, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
@@ -123,9 +140,7 @@ def stage_web_orders(
     campaign's staged leads (latest day, greatest country), else from the
     defaults, so neither is ever NULL. Sessions and signups follow the mean
     rule, orders and items ordered the limit rule; all five counts get a
-    mean-rule outlier flag. A row's valid orders are its order count when
-    it has at least one order and at least as many items ordered, read
-    from the raw values before any outlier rule.
+    mean-rule outlier flag.
     """
     means = column_means(raw_web, WEB_COUNT_COLUMNS)
     defaults = campaign_defaults(staged_leads, rules)
@@ -139,10 +154,6 @@ def stage_web_orders(
     for name in WEB_PLAIN:
         counts[name] = count_value(F.col(name))
 
-    orders = count_value(F.col("nb_of_orders"))
-    items = count_value(F.col("nb_of_poslite_items_ordered"))
-    valid_orders = F.when((orders >= 1) & (items >= orders), orders).otherwise(F.lit(0))
-
     return imputed.select(
         "date",
         "country_code",
@@ -154,5 +165,5 @@ def stage_web_orders(
             flag_above_mean(F.col(c), means[c], rules.mean_factor).alias(f"is_outlier_{c}")
             for c in WEB_COUNT_COLUMNS
         ],
-        valid_orders.cast("long").alias("nb_of_valid_order"),
+        valid_orders().alias("nb_of_valid_order"),
     ).select(*STAGED_WEB.names)

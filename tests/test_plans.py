@@ -41,3 +41,10 @@ def test_funnel_alignment_reuses_aggregate_partitioning(spark, small):
 def test_scans_read_only_needed_columns(spark, small):
     text = plan_text(jobs.ctr_daily(spark, small))
     assert "ReadSchema: struct<date:string,country_code:string,campaign_id:string,total_impressions:string,total_clicks:string" in text
+
+
+def test_per_row_rules_scan_one_extract_once(spark, small):
+    for job in (jobs.valid_order_count, jobs.valid_leads_per_row):
+        text = plan_text(job(spark, small))
+        assert text.count("Scan parquet  (") + text.count("Scan parquet (") == 1
+        assert "Exchange" not in text and "Join" not in text
