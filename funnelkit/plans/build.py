@@ -159,8 +159,14 @@ class FunnelBuild:
         the dimension before the daily fact."""
         return [
             Step(RAW_CHANNELS, lambda: self._copy(extracts.channels, CHANNEL_COLUMNS, RAW_CHANNELS)),
-            Step(RAW_LEADS, lambda: self._copy(extracts.leads_funnel, LEADS_COLUMNS, RAW_LEADS)),
-            Step(RAW_WEB, lambda: self._copy(extracts.web_orders, WEB_COLUMNS, RAW_WEB)),
+            Step(
+                RAW_LEADS,
+                lambda: self._copy(extracts.leads_funnel, (*LEADS_COLUMNS, LOAD_TIME_COLUMN), RAW_LEADS),
+            ),
+            Step(
+                RAW_WEB,
+                lambda: self._copy(extracts.web_orders, (*WEB_COLUMNS, LOAD_TIME_COLUMN), RAW_WEB),
+            ),
             Step(STG_CHANNELS, self._stage_channels),
             Step(STG_LEADS, lambda: self._stage_leads(incremental)),
             Step(STG_WEB, lambda: self._stage_web(incremental)),

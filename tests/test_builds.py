@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import os
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import normalized
 from funnelkit import jobs
-from funnelkit.plans.build import STG_LEADS, FunnelBuild
+from funnelkit.plans.build import RAW_LEADS, RAW_WEB, STG_LEADS, FunnelBuild
 from funnelkit.sources.readers import MissingColumnsError, read_source
 from funnelkit.sources.storage import Warehouse
 
@@ -108,3 +109,20 @@ def test_resume_after_torn_date_replacement(spark, narrow):
     assert rows(build.staged_leads()) != rows(whole.staged_leads())
     build.run(jobs.refresh_extracts(small), incremental=True, run_id="run-2")
     assert rows(build.staged_leads()) == rows(whole.staged_leads())
+
+
+def test_raw_copies_equal_their_sources_and_need_a_load_time(spark, small):
+    build = FunnelBuild(Warehouse.fresh(spark, "raw-copies"))
+    extracts = jobs.base_extracts(small)
+    for step in build.plan(extracts, incremental=False)[:3]:
+        build.execute(step, "copies")
+    for table, location in ((RAW_LEADS, extracts.leads_funnel), (RAW_WEB, extracts.web_orders)):
+        source = spark.read.parquet(location)
+        copy = spark.read.parquet(build.warehouse.location(table))
+        assert copy.schema == source.schema
+        assert copy.exceptAll(source).isEmpty() and source.exceptAll(copy).isEmpty()
+    bare = build.warehouse.location("leads_without_load_time")
+    spark.read.parquet(extracts.leads_funnel).drop("loaded_at").write.parquet(bare)
+    step = build.plan(dataclasses.replace(extracts, leads_funnel=bare), incremental=False)[1]
+    with pytest.raises(MissingColumnsError):
+        build.execute(step, "no load time")
