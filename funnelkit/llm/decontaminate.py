@@ -1,6 +1,8 @@
 """Benchmark passages in documents, found although they were edited.
 
-Benchmark items are cut into segments. By the q-gram lemma, a place that
+Benchmark items are cut into long segments, which tolerate scattered edits,
+and into short ones that overlap, so that excerpts hold a whole one wherever
+they begin, and so do the words left between replaced ones. By the q-gram lemma, a place that
 matches a segment of m characters with at most k edits shares at least
 m - q + 1 - k * q of its q-grams, and all of them lie within k diagonals.
 Shared q-grams are counted in overlapping bands of diagonals; regions that
@@ -27,11 +29,15 @@ LEAK = "array<struct<item:long,start:int,end:int,edits:int>>"
 
 @dataclass(frozen=True)
 class EditRules:
-    """Segments have ``segment`` characters (a shorter item is one segment);
-    up to ``edit_share`` of them may be edited. Items below ``least``
+    """Long segments have ``segment`` characters (a shorter item is one
+    segment); up to ``edit_share`` of them may be edited. Short ones have
+    ``excerpt`` characters and start every ``stride``, so every excerpt of
+    ``excerpt + stride - 1`` characters holds one. Items below ``least``
     characters are matched by chance and are left out."""
 
     segment: int = 96
+    excerpt: int = 36
+    stride: int = 12
     edit_share: float = 0.08
     least: int = 24
 
@@ -70,10 +76,13 @@ class Segments:
             data, _ = normalized((text or "").encode())
             if len(data) < rules.least:
                 continue
-            last = max(len(data) - rules.segment, 0)
-            for start in [*range(0, last, rules.segment), last]:
+            places = set()
+            for length, stride in ((rules.segment, rules.segment), (rules.excerpt, rules.stride)):
+                last = max(len(data) - length, 0)
+                places |= {(s, min(s + length, len(data))) for s in (*range(0, last, stride), last)}
+            for start, end in sorted(places):
                 self.items.append(item)
-                self.data.append(data[start : start + rules.segment])
+                self.data.append(data[start:end])
         size = np.array([len(d) for d in self.data], np.int64)
         self.edits = np.minimum((size * rules.edit_share).astype(np.int64), (size - Q) // Q)
         self.bound = size - Q + 1 - self.edits * Q
