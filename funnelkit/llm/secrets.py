@@ -34,8 +34,22 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 #: Characters that keys and tokens are written in.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
-#: Whole runs of them that hold a digit and are long enough for one window.
-CANDIDATE = r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*+[0-9])[A-Za-z0-9+/=_-]{20,}+"
+#: Whole runs of them that are long enough for one window.
+CANDIDATE = r"(?<![A-Za-z0-9+/=_-])[A-Za-z0-9+/=_-]{20,}+"
+#: Pairs of letters that words of European languages hardly ever have, though
+#: nearly every random string of 20 letters has one.
+UNLIKELY_PAIRS = (
+    "q[^u]|j[^aeiouy]|[cfghj-mpqs-z]j|v[b-df-hjkmnpqstvwxz]|x[bdfgjknqrvwxz]|z[cdfjnqrx]"
+    "|[b-dfghjkmpqstvwxz]x|[bdfghjklmpqtvwxyz]q|[cjkmpqwx]v|w[cgjpqvxz]|c[bdfgjpvwx]"
+    "|f[cdqxz]|g[cqxz]|h[qxz]|k[cqxz]|m[gkqxz]|p[dgqvxz]|[bdgjpqvwxy]z|[bjqvx]k|[bfjqvxz]h"
+    "|uw|yy|yh|yu|yk|iy|uy|bw|pw|mw|bg|bh"
+)
+#: Words, capitalized ones among them, with short numbers or signs between.
+#: Pairs of capitals count only where all letters are, as names hold acronyms.
+ORDINARY_WORDS = (
+    rf"^(?!.*(?=[a-z]{{2}})(?:{UNLIKELY_PAIRS}))(?!(?=[^a-z]*$).*(?=[A-Z]{{2}})(?i:{UNLIKELY_PAIRS}))"
+    r"(?:(?:As|At|By|Id|If|In|Is|Of|On|Or|To)(?![a-z])|[A-Z]*+[a-z]{2,}+|[A-Z]{3,}+|[^A-Za-z]{1,8}+(?![^A-Za-z]))++$"
+)
 
 
 @dataclass(frozen=True)
@@ -43,15 +57,20 @@ class EntropyRules:
     """Bits per character that a window of ``window`` characters may have.
 
     ``limits`` maps a character class, given as a pattern for the whole
-    string, to its limit; the first class that fits counts. Strings that
-    match a pattern in ``allowed`` are suppressed.
+    string, to its limit; the first class that fits counts. The limits are
+    what all but one in 200 random strings of the class's characters exceed
+    with a single window. Strings that match a pattern in ``allowed`` are
+    suppressed.
     """
 
     window: int = 20
     limits: tuple[tuple[str, float], ...] = (
-        (r"^[0-9a-fA-F-]+$", 3.2),
-        (r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])", 3.7),
-        (r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.9),
+        (r"^[0-9a-fA-F-]+$", 2.84),
+        (r"^([a-z+/=_-]+|[A-Z+/=_-]+)$", 3.14),
+        (r"^[A-Z2-7=]+$", 3.27),  # base32
+        (r"^([a-z0-9+/=_-]+|[A-Z0-9+/=_-]+)$", 3.34),
+        (r"^[A-Za-z+/=_-]+$", 3.52),
+        (r"", 3.58),
     )
     allowed: tuple[str, ...] = field(
         default=(
@@ -59,6 +78,7 @@ class EntropyRules:
             r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
             r"(?i)example|sample|placeholder|xxxx",
             r"^[A-Za-z0-9]+([-_/][A-Za-z]+|[-_/][0-9]{1,4}){2,}$",  # slugs and paths
+            ORDINARY_WORDS,
         )
     )
 
