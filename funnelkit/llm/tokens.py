@@ -21,6 +21,8 @@ class WordTokenizer:
 
     For tokenizers that lower-case, drop white space and keep letters apart
     from other characters, so that the ids of a text are those of its runs.
+    Words with a mark of the tokenizer's own, such as the end of a text, are
+    encoded whole.
     """
 
     def __init__(self, path: str):
@@ -28,6 +30,8 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        marks = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([JOINING.pattern, *[f"(?i:{m})" for m in marks]]))
         # How the model writes each letter of a run.
         letters = [c for c in map(chr, range(0x61, 0x100)) if LETTERS.fullmatch(c)]
         spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -36,7 +40,7 @@ class WordTokenizer:
         self.runs: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
-        split = {w: [w] if JOINING.search(w) else RUNS.findall(w.lower()) for w in words}
+        split = {w: [w] if self.whole.search(w) else RUNS.findall(w.lower()) for w in words}
         new = {r for runs in split.values() for r in runs if r not in self.runs}
         mixed = []
         for run in new:

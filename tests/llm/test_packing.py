@@ -19,7 +19,7 @@ def tokenizer():
 def test_pieces_join_to_the_tokens_of_every_document(spark, tokenizer):
     from tokenizers import Tokenizer
 
-    texts = [None, "", "It's ÉTÉ, x² été's  ok\n\nÀ", "word " * 9000, "naïve ǅ Σας 漢字 é", *["same text"] * 3]
+    texts = [None, "", "It's ÉTÉ, x² été's  ok\n\nÀ", "word " * 9000, "naïve ǅ Σας 漢字 é", "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", *["same text"] * 3]
     docs = spark.createDataFrame([(i, t, f"s{i % 2}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     pieces = packing.packed(docs, tokenizer).orderBy("id", "start").collect()
     plain = Tokenizer.from_file(tokenizer)
