@@ -2,7 +2,7 @@
 
 Names of hosts are written without blanks (``cheapflights``). They are split
 into the most probable words (Viterbi search over word frequencies taken
-from the pages' titles). A multinomial naive Bayes model over the words of
+from the pages' visible texts). A multinomial naive Bayes model over the words of
 host and path, trained on the pages that the rules decide, then judges the
 pages that no rule fits.
 """
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from funnelkit.llm.common import share_package, stored
 
 LONGEST_WORD = 20
+#: What a page does not show: scripts, styles, comments, tags and entities.
+HIDDEN = r"(?is)<(script|style)\b.*?(?:</\1[^>]*>|\z)|<!--.*?(?:-->|\z)|<[^>]*>|&#?[a-z0-9]+;"
 #: Words are counted under this many numbers, so that the model has a fixed size.
 FEATURES = 1 << 16
 
@@ -68,9 +70,9 @@ def _fitting(rules: tuple[HostRule, ...], value) -> Column:
 
 
 def word_frequencies(pages: DataFrame, html: str = "html") -> DataFrame:
-    """``word`` and ``n`` over the titles of all pages."""
-    title = F.regexp_extract(F.coalesce(F.col(html), F.lit("")), r"(?is)<title[^>]*>(.*?)</title>", 1)
-    words = pages.select(F.explode(F.regexp_extract_all(F.lower(title), F.lit("[a-z]{2,}"), F.lit(0))).alias("word"))
+    """``word`` and ``n`` over the visible texts of all pages."""
+    shown = F.regexp_replace(F.coalesce(F.col(html), F.lit("")), HIDDEN, " ")
+    words = pages.select(F.explode(F.regexp_extract_all(F.lower(shown), F.lit("[a-z]{2,}"), F.lit(0))).alias("word"))
     return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
