@@ -18,6 +18,7 @@ from funnelkit.llm import (
     neardup,
     packing,
     quality,
+    ruleensemble,
     secrets,
     sharding,
     substrings,
@@ -128,3 +129,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judged(docs, carry=["doc_id", "source"]).select(
         "row.doc_id", *quality.MEASURES, "base_failed", "kept", "host_failure_rate"
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality score of every document; a quarter of the ids is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    return ruleensemble.scored(docs, labels, held_out).select(
+        F.col("id").alias("doc_id"), "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
