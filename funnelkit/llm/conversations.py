@@ -127,7 +127,7 @@ def learned(marks: DataFrame, settings: GrammarSettings = GrammarSettings()) ->
 
             for batch in batches:
                 counts = grammar.pair_counts(zip(batch["marks"], batch["n"]))
-                yield pd.DataFrame({"pair": list(counts.keys()), "n": list(counts.values())})
+                yield pd.DataFrame(list(counts.items()), columns=["pair", "n"])
 
         pairs = lines.mapInPandas(counted, "pair string, n long").groupBy("pair").agg(F.sum("n").alias("n"))
         frequent = pairs.where(F.col("n") > 1).orderBy(F.desc("n"), "pair").limit(settings.rules).collect()

@@ -82,6 +82,8 @@ def test_faults_edits_and_repaired_text(spark):
     assert {t.split(":")[0] for t in texts[4]} == {"user", "assistant"} and len(texts[4]) == 2
     last = {r.conv_id: r.checksum for r in sorted(lines, key=lambda r: r.place)}
     assert all(last[i] == sha256("\n".join(t).encode()).hexdigest() for i, t in texts.items() if t)
+    alone = conversations.planned(chats(spark, [(5, 0, "user", "No pair of marks.")])).first()
+    assert (alone.cost, alone.audit) == (2, "D")
     empty = rows.limit(0)
     assert conversations.planned(empty).count() == conversations.repaired(empty, plans.limit(0)).count() == 0
 
