@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from funnelkit.functions.aside import read_aside
+
 # A decimal number: optional sign; digits with an optional point and
 # digits, or a point and digits; an optional exponent with digits.
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -18,6 +20,13 @@ LONG_MAX = 9223372036854775807
 AMOUNT_TYPE = "decimal(20,6)"
 
 
+def plain_count(col: Column) -> Column:
+    """A count written as a plain number, as nearly all are; NULL for any
+    other text. It is both what :func:`count_value` and what
+    :func:`measure_value` read, at a fraction of their cost."""
+    return F.when(_starts_with_digit(col), col.try_cast("long"))
+
+
 def count_value(col: Column) -> Column:
     """Read a count by its leading digits.
 
@@ -25,11 +34,12 @@ def count_value(col: Column) -> Column:
     leading run of digits (clamped to the largest long); anything else,
     NULL, blanks and signs included, gives 0. Never NULL, never negative.
     """
-    digits = F.regexp_extract(col, r"^[0-9]+", 0)
-    # Plain digit strings (the usual case) parse directly; others take the
-    # leading run of digits.
-    leading = F.coalesce(col.try_cast("long"), digits.try_cast("long"), F.lit(LONG_MAX))
-    return F.when(_starts_with_digit(col), leading).otherwise(F.lit(0)).cast("long")
+
+    def leading(text: Column) -> Column:
+        return F.coalesce(F.regexp_extract(text, r"^[0-9]+", 0).try_cast("long"), F.lit(LONG_MAX))
+
+    odd = F.when(_starts_with_digit(col), read_aside(col, leading))
+    return F.coalesce(plain_count(col), odd, F.lit(0)).cast("long")
 
 
 def _starts_with_digit(col: Column) -> Column:
@@ -52,18 +62,20 @@ def amount_value(col: Column, data_type: str = AMOUNT_TYPE) -> Column:
     rounded half up to six decimals. Negatives are kept. A value too large
     for the target type fails the job instead of silently becoming 0.
     """
-    prefix = number_prefix(col)
-    amount = prefix.try_cast(data_type)
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .when(prefix == "", F.lit(0))
-        .when(
-            amount.isNull(),
-            F.raise_error(F.concat(F.lit(f"amount does not fit {data_type}: "), col)),
+
+    def by_prefix(text: Column) -> Column:
+        prefix = number_prefix(text)
+        return F.when(prefix == "", F.lit(0)).otherwise(
+            F.coalesce(
+                prefix.try_cast(data_type),
+                F.raise_error(F.concat(F.lit(f"amount does not fit {data_type}: "), text)).cast(data_type),
+            )
         )
-        .otherwise(amount)
-        .cast(data_type)
-    )
+
+    # A text that starts and ends with a digit and parses whole (the usual
+    # case) is its own numeric prefix.
+    whole = F.when(_starts_with_digit(col) & _ends_with_digit(col), col.try_cast(data_type))
+    return F.coalesce(whole, F.when(col.isNotNull(), read_aside(col, by_prefix))).cast(data_type)
 
 
 def measure_value(col: Column) -> Column:
@@ -73,20 +85,13 @@ def measure_value(col: Column) -> Column:
     NULL) but in a wider type, so an absurdly large count is compared
     rather than failing the job.
     """
-    prefix = number_prefix(col)
-    # A text that starts and ends with a digit and parses whole (the usual
-    # case) is its own numeric prefix; others are read by the pattern.
-    whole = F.when(_starts_with_digit(col) & _ends_with_digit(col), col.try_cast("decimal(38,6)"))
-    return (
-        F.when(col.isNull(), F.lit(None))
-        .otherwise(
-            F.coalesce(
-                whole,
-                F.when(prefix == "", F.lit(0)).otherwise(prefix.try_cast("decimal(38,6)")),
-            )
-        )
-        .cast("decimal(38,6)")
-    )
+
+    def by_prefix(text: Column) -> Column:
+        prefix = number_prefix(text)
+        return F.when(prefix == "", F.lit(0)).otherwise(prefix.try_cast("decimal(38,6)"))
+
+    odd = F.when(col.isNotNull(), read_aside(col, by_prefix))
+    return F.when(plain_count(col).isNotNull(), plain_count(col).cast("decimal(38,6)")).otherwise(odd)
 
 
 def guarded_ratio(numerator: Column, denominator: Column) -> Column:

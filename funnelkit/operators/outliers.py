@@ -18,7 +18,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelkit.functions.numbers import count_value, measure_value
+from funnelkit.functions.aside import read_aside
+from funnelkit.functions.numbers import count_value, measure_value, plain_count
 from funnelkit.settings import DEFAULT_RULES
 
 
@@ -45,43 +46,44 @@ def column_means(df: DataFrame, columns: Iterable[str]) -> dict[str, Column]:
     return {name: F.lit(row[name]).cast("double") for name in columns}
 
 
-def _reads_above(col: Column, value: Column, threshold: Column) -> Column:
-    """Whether a raw count exceeds the threshold. One too large to be read
-    (text that is there, without a value or a minus sign) exceeds any."""
-    too_large = threshold.isNotNull() & col.isNotNull() & ~F.ltrim(col).startswith("-")
-    return F.coalesce(value > threshold, too_large)
+def above(col: Column, threshold: Column) -> Column:
+    """Whether a raw count reads above the threshold; never where that is NULL.
 
+    A count too large to be read (text that is there, without a value or a
+    minus sign) exceeds any threshold. Plain numbers are compared as they
+    are, and only other texts are read by their numeric prefix.
+    """
+
+    def odd_text_above(text: Column) -> Column:
+        too_large = threshold.isNotNull() & text.isNotNull() & ~F.ltrim(text).startswith("-")
+        return F.coalesce(measure_value(text).cast("double") > threshold, too_large)
+
+    plain = plain_count(col)
+    return F.when(plain.isNotNull(), plain > threshold).when(col.isNotNull(), read_aside(col, odd_text_above))
 
-def above_mean(col: Column, mean: Column, factor: float = DEFAULT_RULES.mean_factor) -> Column:
-    """True where a raw count reads above ``factor`` times the mean."""
-    return _reads_above(col, measure_value(col).cast("double"), mean * F.lit(factor))
+
+def replace_above(col: Column, threshold: Column, replacement: Column) -> Column:
+    """``replacement`` where a raw count reads above the threshold, otherwise
+    its leading-digit count. Equality keeps the value."""
+    return F.when(above(col, threshold), replacement).otherwise(count_value(col)).cast("long")
 
 
 def replace_above_mean(
     col: Column, mean: Column, factor: float = DEFAULT_RULES.mean_factor
 ) -> Column:
-    """Mean rule: above ``factor`` x mean gives the mean rounded half away
-    from zero; otherwise the leading-digit count. Equality keeps the value."""
-    return (
-        F.when(above_mean(col, mean, factor), F.round(mean).cast("long"))
-        .otherwise(count_value(col))
-        .cast("long")
-    )
+    """Mean rule: above ``factor`` x mean gives the mean, rounded half away
+    from zero."""
+    return replace_above(col, mean * F.lit(factor), F.round(mean).cast("long"))
 
 
 def flag_above_mean(col: Column, mean: Column, factor: float = DEFAULT_RULES.mean_factor) -> Column:
     """1 where the mean rule would fire, else 0 (NULL raw gives 0)."""
-    return F.when(above_mean(col, mean, factor), F.lit(1)).otherwise(F.lit(0)).cast("int")
+    return F.when(above(col, mean * F.lit(factor)), F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
 def zero_above_limit(col: Column, limit: int = DEFAULT_RULES.count_limit) -> Column:
-    """Limit rule: a raw value reading above ``limit`` gives 0, not the
-    limit; otherwise the leading-digit count."""
-    return (
-        F.when(_reads_above(col, measure_value(col), F.lit(limit)), F.lit(0))
-        .otherwise(count_value(col))
-        .cast("long")
-    )
+    """Limit rule: a raw value reading above ``limit`` gives 0, not the limit."""
+    return replace_above(col, F.lit(limit), F.lit(0))
 
 
 def apply_mean_rule(
