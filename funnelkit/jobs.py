@@ -10,6 +10,8 @@ back from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from funnelkit.functions.ids import canonical_id
 from funnelkit.functions.numbers import amount_value, count_value
 from funnelkit.operators import estimates, impute, outliers, quality, rollups, trim
 from funnelkit.operators.metrics import cpc, cpl, ctr, monthly_ratio
-from funnelkit.plans import marts, reports, staging
+from funnelkit.plans import dashboards, history, marts, reports, staging
 from funnelkit.plans.build import (
     RAW_CHANNELS,
     RAW_LEADS,
@@ -162,6 +164,25 @@ def refresh_staged_web_orders_by_date(spark: SparkSession, source_dir: str) -> D
     return build.staged_web()
 
 
+def refresh_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the later extracts changed, per staged funnel and date written."""
+    build = FunnelBuild(Warehouse.fresh(spark, "refresh-changes"))
+    wh = build.warehouse
+    wh.write(staged_leads(spark, source_dir), "stg_leads_funnel", partition_by="date")
+    wh.write(
+        staging.stage_web_orders(web(spark, source_dir), build.staged_leads()),
+        "stg_web_orders",
+        partition_by="date",
+    )
+    refreshed_leads = staging.stage_leads_funnel(leads(spark, source_dir, "leads_funnel_refresh"))
+    leads_changes = history.replace_dates_with_report(wh, refreshed_leads, "stg_leads_funnel")
+    # Web rows take missing dates and countries from the refreshed leads.
+    refreshed_web = staging.stage_web_orders(
+        web(spark, source_dir, "web_orders_refresh"), build.staged_leads()
+    )
+    return leads_changes.unionByName(history.replace_dates_with_report(wh, refreshed_web, "stg_web_orders"))
+
+
 def restart_after_stop(spark: SparkSession, source_dir: str, stop_after: int = 5) -> DataFrame:
     """Recovery drill: an incremental run stops after ``stop_after`` steps
     and is resumed under the same run id; returns the stored staged leads,
@@ -303,6 +324,26 @@ def replace_counts_above_mean(spark: SparkSession, source_dir: str) -> DataFrame
     ).select(*staging.LEADS_MEAN_RULE)
 
 
+#: A rule set other than the one that staging uses.
+LEAD_COUNT_RULES = (
+    outliers.MeanRule("total_impressions", 1.5, scope=("country_code",)),
+    outliers.MeanRule("total_clicks", 3.0),
+    outliers.LimitRule("total_leads", 100),
+    outliers.LimitRule("total_sqls", 50),
+)
+
+
+def configured_outlier_rules(
+    spark: SparkSession, source_dir: str, rules: Sequence[outliers.OutlierRule] = LEAD_COUNT_RULES
+) -> DataFrame:
+    """Lead counts cleaned under a rule set of the caller's."""
+    country = F.nullif(F.upper(F.trim("country_code")), F.lit(""))
+    rows = leads(spark, source_dir).select(
+        canonical_id(F.col("campaign_id")).alias("campaign_id"), country.alias("country_code"), *LEADS_COUNT_COLUMNS
+    )
+    return outliers.apply_rules(rows, LEADS_COUNT_COLUMNS, rules)
+
+
 def flag_web_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mean-rule outlier flags of the five web counts."""
     return outliers.add_mean_flags(web(spark, source_dir), WEB_COUNT_COLUMNS).select(
@@ -492,6 +533,33 @@ def country_funnel_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.country_funnel_monthly(_monthly_fact(spark, source_dir))
 
 
+def funnel_stage_dropoff_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.funnel_stage_dropoff_monthly(country_funnel_monthly(spark, source_dir))
+
+
+def monthly_dashboard_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.monthly_dashboard_cube(
+        _monthly_fact(spark, source_dir), staged_channels(spark, source_dir)
+    )
+
+
+def campaign_channel_spend_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return dashboards.campaign_channel_spend_share(
+        _monthly_fact(spark, source_dir), staged_channels(spark, source_dir)
+    )
+
+
+def monthly_restatement_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.monthly_restatement_history(web(spark, source_dir), leads(spark, source_dir))
+
+
+def sales_cycle_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling two-week conversion of valid leads into deals per campaign."""
+    latest = leads(spark, source_dir).agg(F.max(day_value(F.col("date")))).first()[0]
+    daily = rollups.leads_daily_totals(staged_leads(spark, source_dir))
+    return history.sales_cycle_conversion(daily, F.lit(latest).cast("date"))
+
+
 def top_campaigns_by_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_campaigns_by_spend(_monthly_fact(spark, source_dir))
 

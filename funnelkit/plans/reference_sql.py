@@ -795,3 +795,131 @@ SELECT campaign_id, CAST(count(*) AS BIGINT) AS est_rows
 FROM (SELECT {cid_sql('campaign_id')} AS campaign_id FROM leads_funnel) t
 WHERE campaign_id IS NOT NULL GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM leads_funnel)"""
+
+
+# -- configured rules, changes over time, dashboards ---------------------------------------
+
+
+def _configured(c: str, threshold: str, replacement: str) -> tuple[str, str]:
+    """A count under one rule, and whether the rule replaced it."""
+    fires = f"(CAST({measure_sql(c)} AS DOUBLE) > {threshold})"
+    return (
+        f"CASE WHEN {fires} THEN {replacement} ELSE {count_sql(c)} END AS {c}",
+        f"CASE WHEN {fires} THEN 1 ELSE 0 END",
+    )
+
+
+_CONFIGURED = {
+    "total_impressions": _configured("total_impressions", "1.5 * m_country", "CAST(round(m_country) AS BIGINT)"),
+    "total_clicks": _configured("total_clicks", "3 * m_clicks", "CAST(round(m_clicks) AS BIGINT)"),
+    "total_leads": _configured("total_leads", "100", "0"),
+    "total_sqls": _configured("total_sqls", "50", "0"),
+}
+
+CONFIGURED_OUTLIERS_SQL = f"""
+WITH rows AS (SELECT * REPLACE (nullif(upper(trim(country_code)), '') AS country_code) FROM leads_funnel)
+SELECT {cid_sql('campaign_id')} AS campaign_id, rows.country_code,
+  {', '.join(_CONFIGURED[c][0] if c in _CONFIGURED else f'{count_sql(c)} AS {c}' for c in _LEADS_COUNTS)},
+  CAST({' + '.join(hit for _, hit in _CONFIGURED.values())} AS INTEGER) AS rules_fired
+FROM rows JOIN (SELECT country_code, {_mean('total_impressions', 'm_country')} FROM rows GROUP BY 1) m
+    ON m.country_code IS NOT DISTINCT FROM rows.country_code
+  CROSS JOIN (SELECT {_mean('total_clicks', 'm_clicks')} FROM rows) c"""
+
+
+def _changes(table: str, sales: str) -> str:
+    def totals(source: str) -> str:
+        return (
+            f"SELECT date, count(*) AS n, coalesce(sum(total_spend_eur), 0) AS spend, sum({sales}) AS sales "
+            f"FROM {source} GROUP BY date"
+        )
+
+    figures = []
+    for name, column, kind in (("rows", "n", "BIGINT"), ("spend", "spend", "DECIMAL(38,6)"), ("sales", "sales", "BIGINT")):
+        old = f"coalesce(b.{column}, 0)"
+        for suffix, value in (("before", old), ("after", f"a.{column}"), ("change", f"a.{column} - {old}")):
+            figures.append(f"CAST({value} AS {kind}) AS {name}_{suffix}")
+    short = "stg_leads" if "leads" in table else "stg_web"
+    return (
+        f"SELECT '{table}' AS table_name, a.date, {', '.join(figures)} FROM ({totals(short + '_new')}) a "
+        f"LEFT JOIN ({totals(short + '_base')}) b ON a.date IS NOT DISTINCT FROM b.date"
+    )
+
+
+REFRESH_CHANGES_SQL = (
+    f"{REFRESH_CTES}\n{_changes('stg_leads_funnel', 'total_pos_lite_deals')}\n"
+    f"UNION ALL {_changes('stg_web_orders', 'nb_of_valid_order')}"
+)
+
+_LOADED = "strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m')"
+
+RESTATEMENT_HISTORY_SQL = f"""
+WITH rows AS (
+  SELECT strftime({day_sql('date')}, '%Y-%m') AS month, {_LOADED} AS load_month,
+    coalesce({amount_sql('total_spend')}, 0) AS spend,
+    {_limit_rule('total_leads')} - {_limit_rule('total_fake_leads')} AS valid_leads,
+    {count_sql('total_pos_lite_deals')} AS sales FROM leads_funnel
+  UNION ALL SELECT strftime({day_sql('date')}, '%Y-%m'), {_LOADED}, coalesce({amount_sql('total_spend_eur')}, 0), 0,
+    CASE WHEN {count_sql('nb_of_orders')} >= 1
+      AND {count_sql('nb_of_poslite_items_ordered')} >= {count_sql('nb_of_orders')}
+      THEN {count_sql('nb_of_orders')} ELSE 0 END FROM web_orders),
+loads AS (SELECT DISTINCT month, load_month FROM rows),
+known AS (SELECT l.month, l.load_month, count(*) AS n, sum(r.spend) AS spend, sum(r.valid_leads) AS leads, sum(r.sales) AS sales
+  FROM loads l JOIN rows r ON r.month IS NOT DISTINCT FROM l.month AND r.load_month <= l.load_month GROUP BY 1, 2),
+whole AS (SELECT month, sum(spend) AS spend FROM rows GROUP BY 1)
+SELECT known.month, load_month, CAST(n AS BIGINT) AS rows_known, CAST(known.spend AS DECIMAL(38,6)) AS spend,
+  CAST(leads AS BIGINT) AS valid_leads, CAST(sales AS BIGINT) AS sales,
+  {ratio_sql('known.spend', 'whole.spend')} AS spend_share
+FROM known JOIN whole ON known.month IS NOT DISTINCT FROM whole.month"""
+
+SALES_CYCLE_SQL = over_build(
+    f"""SELECT campaign_id, date, CAST(leads AS BIGINT) AS valid_leads_14d,
+      CASE WHEN over THEN CAST(deals AS BIGINT) END AS deals_next_14d,
+      CASE WHEN over THEN {ratio_sql('deals', 'leads')} END AS conversion_rate
+    FROM (SELECT d.campaign_id, d.date,
+        d.date + 14 <= (SELECT max(date) FROM leads_daily) AS over,
+        sum(o.valid_leads) FILTER (WHERE o.date <= d.date) AS leads,
+        coalesce(sum(o.total_pos_lite_deals) FILTER (WHERE o.date > d.date), 0) AS deals
+      FROM (SELECT DISTINCT campaign_id, date FROM leads_daily WHERE date IS NOT NULL) d
+      JOIN leads_daily o ON o.campaign_id IS NOT DISTINCT FROM d.campaign_id
+        AND o.date BETWEEN d.date - 13 AND d.date + 14
+      GROUP BY d.campaign_id, d.date) t"""
+)
+
+_GROUPED = """(SELECT monthly.*, channel_3 FROM monthly LEFT JOIN (SELECT campaign_id, min(channel_3) AS channel_3
+      FROM dim WHERE channel_3 <> '' GROUP BY 1) c USING (campaign_id))"""
+
+DASHBOARD_CUBE_SQL = over_build(
+    f"""SELECT month, country_code, channel_3, CAST(grouping(month) AS INTEGER) AS all_months,
+      CAST(grouping(country_code) AS INTEGER) AS all_countries, CAST(grouping(channel_3) AS INTEGER) AS all_channels,
+      CAST(sum(total_spend_eur) AS DECIMAL(38,6)) AS total_spend_eur,
+      CAST(sum(total_valid_leads) AS BIGINT) AS total_valid_leads, CAST(sum(total_item_sold) AS BIGINT) AS total_item_sold,
+      CAST(count(DISTINCT campaign_id) AS BIGINT) AS campaigns,
+      {ratio_sql('sum(total_spend_eur)', 'sum(total_item_sold)')} AS cost_per_sale
+    FROM {_GROUPED} g GROUP BY CUBE (month, country_code, channel_3)"""
+)
+
+CHANNEL_SPEND_SHARE_SQL = over_build(
+    f"""SELECT month, campaign_id, channel_3, spend, CAST(channel_spend AS DECIMAL(38,6)) AS channel_spend,
+      {ratio_sql('spend', 'channel_spend')} AS campaign_share, {ratio_sql('channel_spend', 'month_spend')} AS channel_share
+    FROM (SELECT *, sum(spend) OVER (PARTITION BY month, channel_3) AS channel_spend,
+        sum(spend) OVER (PARTITION BY month) AS month_spend
+      FROM (SELECT month, campaign_id, channel_3, CAST(sum(total_spend_eur) AS DECIMAL(38,6)) AS spend
+        FROM {_GROUPED} g GROUP BY 1, 2, 3) s) t"""
+)
+
+_STAGES = (
+    ("leads", ("impressions", "clicks", "leads", "sqls", "meetings", "signed", "deals")),
+    ("web", ("sessions", "signups", "orders")),
+)
+
+STAGE_DROPOFF_SQL = over_build(
+    "\nUNION ALL ".join(
+        f"SELECT month, country_code, '{funnel}' AS funnel, '{a}' AS from_stage, '{b}' AS to_stage, "
+        f"CAST(sum(total_{a}) AS BIGINT) AS from_count, CAST(sum(total_{b}) AS BIGINT) AS to_count, "
+        f"CAST(sum(total_{a}) - sum(total_{b}) AS BIGINT) AS lost, "
+        f"{ratio_sql(f'(sum(total_{a}) - sum(total_{b}))', f'sum(total_{a})')} AS loss_rate "
+        "FROM monthly GROUP BY month, country_code"
+        for funnel, stages in _STAGES
+        for a, b in zip(stages, stages[1:])
+    )
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from funnelkit.functions.dates import day_value, month_text, week_start
 from funnelkit.functions.ids import canonical_id
 from funnelkit.functions.numbers import NUMBER_PATTERN, guarded_ratio, measure_value
-from funnelkit.operators.outliers import column_means
+from funnelkit.operators.outliers import above, column_means
 from funnelkit.operators.quality import (
     LEADS_FUNNEL_TEST,
     WEB_ORDERS_TEST,
@@ -391,22 +391,23 @@ def outlier_share_by_column(
         counts = df.agg(
             F.count("*").alias("rows"),
             *[
-                F.count(F.when(measure_value(F.col(c)).cast("double") > thresholds[c], 1)).alias(c)
+                F.count(F.when(above(F.col(c), thresholds[c]), 1)).alias(c)
                 for c, _ in columns
             ],
         )
-        for column, rule in columns:
-            results.append(
-                counts.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(column).alias("column_name"),
-                    F.lit(rule).alias("rule"),
-                    thresholds[column].cast("double").alias("threshold"),
-                    F.col("rows").cast("long").alias("rows"),
-                    F.col(column).cast("long").alias("outlier_rows"),
-                    guarded_ratio(F.col(column), F.col("rows")).alias("share"),
-                )
+        lines = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(column).alias("column_name"),
+                F.lit(rule).alias("rule"),
+                thresholds[column].cast("double").alias("threshold"),
+                F.col("rows").cast("long").alias("rows"),
+                F.col(column).cast("long").alias("outlier_rows"),
+                guarded_ratio(F.col(column), F.col("rows")).alias("share"),
             )
+            for column, rule in columns
+        ]
+        results.append(counts.select(F.inline(F.array(*lines))))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)

@@ -76,6 +76,13 @@ CHECKS = {
     "stream_lead_rule_quarantine": (jobs.stream_lead_rule_quarantine, sql.STREAMED_QUARANTINE_SQL),
     "stream_dedup_raw_leads": (jobs.stream_dedup_raw_leads, sql.STREAMED_DEDUP_SQL),
     "approx_heavy_campaigns": (jobs.approx_heavy_campaigns, sql.HEAVY_CAMPAIGNS_SQL),
+    "configured_outlier_rules": (jobs.configured_outlier_rules, sql.CONFIGURED_OUTLIERS_SQL),
+    "refresh_change_report": (jobs.refresh_change_report, sql.REFRESH_CHANGES_SQL),
+    "monthly_restatement_history": (jobs.monthly_restatement_history, sql.RESTATEMENT_HISTORY_SQL),
+    "sales_cycle_conversion": (jobs.sales_cycle_conversion, sql.SALES_CYCLE_SQL),
+    "monthly_dashboard_cube": (jobs.monthly_dashboard_cube, sql.DASHBOARD_CUBE_SQL),
+    "campaign_channel_spend_share": (jobs.campaign_channel_spend_share, sql.CHANNEL_SPEND_SHARE_SQL),
+    "funnel_stage_dropoff_monthly": (jobs.funnel_stage_dropoff_monthly, sql.STAGE_DROPOFF_SQL),
     **{
         f"{name}_monthly": (
             (lambda n: lambda spark, folder: jobs.monthly_ratio_report(spark, folder, n))(name),
@@ -95,6 +102,10 @@ CORE = {
     "monthly_fact": (jobs._monthly_fact, sql.MONTHLY_PERFORMANCE_SQL),
     "web_order_violations": CHECKS["web_order_violations"],
     "lead_violations": CHECKS["lead_violations"],
+    "configured_outlier_rules": CHECKS["configured_outlier_rules"],
+    "monthly_restatement_history": CHECKS["monthly_restatement_history"],
+    "sales_cycle_conversion": CHECKS["sales_cycle_conversion"],
+    "monthly_dashboard_cube": CHECKS["monthly_dashboard_cube"],
 }
 
 
@@ -112,6 +123,7 @@ STORING = {
     "refresh_staged_web_orders_by_date",
     "incremental_build",
     "restart_after_stop",
+    "refresh_change_report",
 }
 
 
