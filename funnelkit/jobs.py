@@ -24,6 +24,9 @@ from funnelkit.operators import estimates, impute, outliers, quality, rollups, t
 from funnelkit.operators.metrics import cpc, cpl, ctr, monthly_ratio
 from funnelkit.plans import dashboards, history, marts, reports, staging
 from funnelkit.plans.build import (
+    ALL_TABLES,
+    FACT_DAILY,
+    FACT_MONTHLY,
     RAW_CHANNELS,
     RAW_LEADS,
     RAW_WEB,
@@ -101,10 +104,11 @@ def staged_channels(spark: SparkSession, source_dir: str) -> DataFrame:
     return staging.stage_channels(channels(spark, source_dir))
 
 
-def _built(spark: SparkSession, source_dir: str, purpose: str) -> FunnelBuild:
-    """A full refresh of every table into a new warehouse."""
+def _built(spark: SparkSession, source_dir: str, purpose: str, *tables: str) -> FunnelBuild:
+    """A full refresh into a new warehouse: of ``tables`` and what they need,
+    or of every table."""
     build = FunnelBuild(Warehouse.fresh(spark, purpose))
-    build.run(base_extracts(source_dir))
+    build.run(base_extracts(source_dir), tables=tables or ALL_TABLES)
     return build
 
 
@@ -235,13 +239,13 @@ def channel_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def daily_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The daily fact after a full build, read back from storage."""
-    return _built(spark, source_dir, "daily").daily()
+    """The stored daily fact, after a build of what it needs."""
+    return _built(spark, source_dir, "daily", FACT_DAILY).daily()
 
 
 def monthly_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The monthly fact after a full build, read back from storage."""
-    return _built(spark, source_dir, "monthly").monthly()
+    """The stored monthly fact, after a build of what it needs."""
+    return _built(spark, source_dir, "monthly", FACT_MONTHLY).monthly()
 
 
 def web_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,21 +62,24 @@ def impute_date_country(
     blank after trimming takes the campaign's inferred country, then the
     default. A NULL campaign never matches.
 
-    The defaults hold one row per campaign. The plain equi-join lets
-    adaptive execution measure that side at run time and broadcast it when
-    it is small, and fall back to a shuffle join, with skew splitting for a
-    hot campaign, when it is not.
+    Only rows that lack a day or a country meet the defaults; the others, which
+    are nearly all, are passed on without a shuffle. The plain equi-join lets
+    adaptive execution broadcast the defaults when they are measured small and
+    otherwise split a hot campaign over several tasks.
     """
-    joined = df.join(defaults, on="campaign_id", how="left")
-    return joined.withColumns(
+    country = F.nullif(F.trim(F.col(raw_country)), F.lit(""))
+    complete = F.col(raw_date).isNotNull() & country.isNotNull()
+    names = [*dict.fromkeys([*df.columns, "date", "country_code"])]
+    as_it_is = df.where(complete).withColumns({"date": F.col(raw_date), "country_code": country})
+    joined = df.where(~complete).join(defaults, on="campaign_id", how="left")
+    filled = joined.withColumns(
         {
             "date": F.coalesce(
                 F.col(raw_date), F.col("inferred_date"), F.lit(rules.default_date).cast("date")
             ),
             "country_code": F.coalesce(
-                F.nullif(F.trim(F.col(raw_country)), F.lit("")),
-                F.col("inferred_country_code"),
-                F.lit(rules.default_country),
+                country, F.col("inferred_country_code"), F.lit(rules.default_country)
             ),
         }
-    ).drop("inferred_date", "inferred_country_code")
+    )
+    return as_it_is.select(*names).unionByName(filled.select(*names))

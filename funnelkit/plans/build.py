@@ -89,6 +89,25 @@ class Step:
     run: Callable[[], None]
 
 
+# The tables that each derived table is built from.
+INPUTS = {
+    STG_CHANNELS: (RAW_CHANNELS,),
+    STG_LEADS: (RAW_LEADS,),
+    STG_WEB: (RAW_WEB, STG_LEADS),
+    DIM_CHANNELS: (STG_CHANNELS,),
+    FACT_DAILY: (STG_WEB, STG_LEADS, DIM_CHANNELS),
+    FACT_MONTHLY: (STG_WEB, STG_LEADS),
+}
+
+
+def with_inputs(tables: Iterable[str]) -> set[str]:
+    """The tables and everything they are built from."""
+    wanted: set[str] = set()
+    for table in tables:
+        wanted |= {table} | with_inputs(INPUTS.get(table, ()))
+    return wanted
+
+
 class FunnelBuild:
     """Builds the stored tables of one warehouse."""
 
@@ -196,17 +215,26 @@ class FunnelBuild:
         step.run()
         self.record(run_id, step.table)
 
-    def run(self, extracts: Extracts, incremental: bool = False, run_id: str | None = None) -> str:
+    def run(
+        self,
+        extracts: Extracts,
+        incremental: bool = False,
+        run_id: str | None = None,
+        tables: Iterable[str] = ALL_TABLES,
+    ) -> str:
         """Run (or resume) a build; returns its run id.
 
+        Only ``tables`` and what they are built from are written, by default
+        every table.
+
         Passing the ``run_id`` of a stopped run skips its finished steps
         and redoes the rest, so the tables end as after one uninterrupted
         run; a run that already finished changes nothing.
         """
         run_id = run_id or uuid.uuid4().hex
-        done = self.finished_steps(run_id)
+        due = with_inputs(tables) - self.finished_steps(run_id)
         for step in self.plan(extracts, incremental):
-            if step.table not in done:
+            if step.table in due:
                 self.execute(step, run_id)
         return run_id
 

@@ -441,17 +441,18 @@ def cleaning_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
             ]
 
         stats = df.agg(F.count("*").alias("rows"), *[k for c in columns for k in kinds(c)])
-        for c in columns:
-            results.append(
-                stats.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col("rows").cast("long").alias("rows"),
-                    F.col(f"{c}__null").cast("long").alias("null_rows"),
-                    F.col(f"{c}__blank").cast("long").alias("blank_rows"),
-                    F.col(f"{c}__unreadable").cast("long").alias("unreadable_rows"),
-                )
+        lines = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col("rows").cast("long").alias("rows"),
+                F.col(f"{c}__null").cast("long").alias("null_rows"),
+                F.col(f"{c}__blank").cast("long").alias("blank_rows"),
+                F.col(f"{c}__unreadable").cast("long").alias("unreadable_rows"),
             )
+            for c in columns
+        ]
+        results.append(stats.select(F.inline(F.array(*lines))))
     out = results[0]
     for part in results[1:]:
         out = out.unionByName(part)
