@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +30,39 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def for_now(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, for the time of a ``with`` block only.
+
+    The folder is removed at its end, so what was derived from the rows must
+    be stored or checkpointed by then.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/llm/{purpose}-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+@contextmanager
+def shuffles_cleared(spark: SparkSession) -> Iterator[None]:
+    """Within the block, remove a query's shuffle files as soon as it is done.
+
+    Otherwise they stay until the driver collects its garbage, which a series
+    of large queries on small plans may not bring about for a long time.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers import this package from where the session has it.
 

@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import TYPE_CHECKING
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+if TYPE_CHECKING:
+    import pandas as pd
+
+#: Graphs of up to this many edges, some tens of megabytes, are one task's work.
+SMALL_GRAPH = 200_000
+
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie the larger (or the smaller) neighbours of every node, and the node
@@ -32,15 +41,38 @@ def _settled(edges: DataFrame) -> bool:
     return nodes.where("out > 1 or (out = 1 and into = 1)").agg(F.count("*")).first()[0] == 0
 
 
-def components(edges: DataFrame) -> DataFrame:
+def least_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``node`` and ``component`` of a small graph, by union-find."""
+    import pandas as pd
+
+    above: dict = {}
+
+    def top(node):
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"], batch["b"]):
+            a, b = top(a), top(b)
+            above[max(a, b)] = min(a, b)
+    yield pd.DataFrame([(node, top(node)) for node in list(above)], columns=["node", "component"])
+
+
+def components(edges: DataFrame, small: int = SMALL_GRAPH) -> DataFrame:
     """``node`` and ``component`` (its least node) for all nodes of the edges.
 
-    ``edges`` has columns ``a`` and ``b``. Large-star and small-star steps
+    ``edges`` has columns ``a`` and ``b`` and is cheap to read twice. A
+    graph of at most ``small`` edges is solved by one task. In larger ones, large-star and small-star steps
     take turns until each component is a star around its least node; the
     number of turns grows with the logarithm of the graph's size, and each
     state is checkpointed.
     """
-    now = edges.select("a", "b").where("a != b").distinct()
+    edges = edges.select("a", "b").where("a != b")
+    if edges.count() <= small:
+        kind = edges.schema["a"].dataType.simpleString()
+        return edges.coalesce(1).mapInPandas(least_nodes, f"node {kind}, component {kind}").checkpoint()
+    now = edges.distinct()
     while True:
         now = _stars(_stars(now, larger=True), larger=False).checkpoint()
         if _settled(now):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.bytesets import BASE, blocks, mixed, word_shingles
-from funnelkit.llm.common import share_package, stored, text_of
+from funnelkit.llm.common import for_now, share_package, shuffles_cleared, stored, text_of
 from funnelkit.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -206,17 +206,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFr
     return joined.mapInPandas(compare, "a binary, b binary, by_count double, by_weight double")
 
 
-def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``id``, ``node`` (the text's fingerprint), ``class_id`` and ``links``
-    for every document.
-
-    ``class_id`` is the least id among the documents that are linked, directly
-    or through others; texts are linked when either similarity reaches 0.8.
-    ``links`` counts the other texts found similar to this one while building
-    the classes. Equal texts always share a class, so null, empty and
-    wordless texts are grouped with their equals only. Repeated rows are kept.
-    """
-    share_package(docs.sparkSession)
+def _linked(docs: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Id and fingerprint of all documents, links between texts, and their
+    components."""
     weights = shingle_weights(docs)
 
     @F.pandas_udf("array<long>")
@@ -242,12 +234,18 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         .agg(F.max(F.struct("score", "node"))["node"].alias("centre"))
     )
     centred = members.join(centres, ["band", "value"]).select("band", "value", "node", "centre").checkpoint()
-    texts = stored(
+    candidates = (
         docs.select(node.alias("node"), text.alias("text"))
         .join(members.select("node").distinct(), "node", "left_semi")
-        .dropDuplicates(["node"]),
-        "candidates",
+        .dropDuplicates(["node"])
     )
+    with for_now(candidates, "candidates") as texts:
+        links = _links(centred, texts, weights)
+    return known, links, components(links)
+
+
+def _links(centred: DataFrame, texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Pairs (a, b) of similar texts that connect every class."""
     ordered = (F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
     stars = _verified(centred.where("node != centre").select(*ordered), texts, weights).checkpoint()
     close = F.greatest("by_count", "by_weight") >= SIMILARITY
@@ -281,8 +279,22 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
         texts,
         weights,
     )
-    links = stars.union(others).where(close).select("a", "b").distinct().checkpoint()
-    classes = components(links)
+    return stars.union(others).where(close).select("a", "b").distinct().checkpoint()
+
+
+def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """``id``, ``node`` (the text's fingerprint), ``class_id`` and ``links``
+    for every document.
+
+    ``class_id`` is the least id among the documents that are linked, directly
+    or through others; texts are linked when either similarity reaches 0.8.
+    ``links`` counts the other texts found similar to this one while building
+    the classes. Equal texts always share a class, so null, empty and
+    wordless texts are grouped with their equals only. Repeated rows are kept.
+    """
+    share_package(docs.sparkSession)
+    with shuffles_cleared(docs.sparkSession):
+        known, links, classes = _linked(docs, id_column)
     counted = (
         links.select(F.col("a").alias("node"))
         .union(links.select(F.col("b").alias("node")))
@@ -304,18 +316,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
 def representatives(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """One document of each group of near-duplicates: the one with the least
     id, with the columns it came with. Of repeated rows one stays."""
-    found = near_duplicates(docs, id_column)
-    chosen = found.where(F.col("id").eqNullSafe(F.col("class_id"))).select("id", "node").distinct()
+    found = near_duplicates(docs, id_column).where(F.col("id").eqNullSafe(F.col("class_id")))
     # A class without ids is kept by its fingerprint, and an id may be repeated.
+    chosen = found.groupBy(F.col("id").alias("kept_id"), F.col("node").alias("kept_node")).agg(
+        F.count("*").alias("copies")
+    )
     fingerprint = F.unhex(F.md5(text_of().cast("binary")))
-    return (
+    kept = (
         docs.select(F.struct("*").alias("row"), fingerprint.alias("node"))
         .withColumn("id", F.col("row")[id_column])
-        .join(
-            chosen.select(F.col("id").alias("kept_id"), F.col("node").alias("kept_node")),
-            F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("node") == F.col("kept_node")),
-            "left_semi",
-        )
-        .dropDuplicates(["id", "node"])
-        .select("row.*")
+        .join(chosen, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("node") == F.col("kept_node")))
     )
+    # Only repeated rows are shuffled once more.
+    repeated = kept.where("copies > 1").dropDuplicates(["id", "node"])
+    return kept.where("copies = 1").select("row.*").union(repeated.select("row.*"))
