@@ -35,7 +35,7 @@ def tokenized(docs: DataFrame, tokenizer: str, end_id: int | None, carry: list[s
         end = b"" if end_id is None else np.array([end_id], encoder.kind).tobytes()
         size = np.dtype(encoder.kind).itemsize
         for batch in batches:
-            batch["_ids"] = [encoder.ids(text) + end for text in batch.pop("_text")]
+            batch["_ids"] = [ids + end for ids in encoder.ids(batch.pop("_text"))]
             batch["_tokens"] = [len(i) // size for i in batch["_ids"]]
             yield batch
 

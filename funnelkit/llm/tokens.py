@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -55,16 +56,16 @@ class WordTokenizer:
         for word, runs in split.items():
             self.words[word] = b"".join([self.runs[r] for r in runs])
 
-    def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        new = {w for w in words if w not in self.words}
-        if new:
-            if len(self.words) > REMEMBERED or len(self.runs) > REMEMBERED:
-                self.words.clear()
-                self.runs.clear()
-                new = set(words)
-            self._learn(new)
-        return b"".join([self.words[w] for w in words])
+    def ids(self, texts: Iterable[str]) -> list[bytes]:
+        """Packed ids of each text. Words new to the batch are encoded together,
+        which costs far less than text by text."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        used = set().union(*split)
+        if len(self.words) > REMEMBERED or len(self.runs) > REMEMBERED:
+            self.words.clear()
+            self.runs.clear()
+        self._learn({w for w in used if w not in self.words})
+        return [b"".join([self.words[w] for w in words]) for words in split]
 
 
 @cache
