@@ -35,7 +35,7 @@ COVER = np.array(
     [1, 2, 4, 8, 16, 32, 64, 128, 256, 239, 205, 137, 91, 182, 117, 234, 195], np.int64
 )
 #: Bytes of text whose suffixes share a bucket.
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 4 << 20
 ENTRIES = "bucket long, nodes binary, prints binary, owners binary, places binary"
 
 
