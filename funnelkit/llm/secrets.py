@@ -11,6 +11,7 @@ the allow list are never reported for their entropy.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -77,14 +78,61 @@ class EntropyRules:
             r"^[0-9/_=+-]+$",  # dates, phone numbers, numeric ids, rulers
             r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",  # UUIDs
             r"(?i)example|sample|placeholder|xxxx",
-            r"^[A-Za-z0-9]+([-_/][A-Za-z]+|[-_/][0-9]{1,4}){2,}$",  # slugs and paths
+            r"^[A-Za-z0-9]++(?:[-_/](?:[A-Za-z]++|[0-9]{1,4}+)){2,}+$",  # slugs and paths
             ORDINARY_WORDS,
         )
     )
 
 
+SPAN = "struct<start:int,kind:int,end:int,text:string>"
+#: Outputs gathered at a time, so that long texts take time in proportion.
+RUN = 512
+
+
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _collected(items: Column, state: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Fold over ``items``, collecting spans.
+
+    ``step(state, item)`` gives ``state`` and ``out``, a span or null. Appending
+    to an array copies it, so spans are appended to short arrays, and those to
+    the array of all.
+    """
+
+    def next_item(acc: Column, item: Column) -> Column:
+        return _with(
+            step(acc["state"], item),
+            lambda r: F.struct(
+                r["state"].alias("state"),
+                F.when(r["out"].isNull(), acc["spans"]).otherwise(F.array_append(acc["spans"], r["out"])).alias("spans"),
+            ),
+        )
+
+    def next_run(acc: Column, run: Column) -> Column:
+        start = F.struct(acc["state"].alias("state"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+        return _with(
+            F.aggregate(run, start, next_item),
+            lambda r: F.struct(r["state"].alias("state"), F.array_append(acc["spans"], r["spans"]).alias("spans")),
+        )
+
+    def folded(items: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(items) - 1) / RUN).cast("int"))
+        runs = F.transform(places, lambda i: F.slice(items, i * RUN + 1, F.lit(RUN)))
+        start = F.struct(state.alias("state"), F.array().cast(f"array<array<{SPAN}>>").alias("spans"))
+        return F.aggregate(runs, start, next_run, lambda acc: F.flatten(acc["spans"]))
+
+    return _with(items, folded)
+
+
+def _span(start: Column, kind: int, end: Column, text: Column) -> Column:
+    return F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), text.alias("text"))
+
+
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Leftmost non-overlapping matches as (start, kind, end), ends exclusive.
+    """Leftmost non-overlapping matches as (start, kind, end, text), ends exclusive.
 
     Splitting the text at the pattern gives what lies between the matches, so
     the lengths of both add up to positions in code points.
@@ -94,39 +142,47 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
     judged = F.regexp_extract_all(text, regex, F.lit(group)) if group else found
     pieces = F.arrays_zip(
         F.transform(F.split(text, pattern), F.length).alias("gap"),
-        F.transform(found, F.length).alias("run"),
+        found.alias("found"),
         F.transform(judged, F.length).alias("size"),
     )
 
-    def start(acc: Column, piece: Column) -> Column:
-        return acc["at"] + piece["gap"]
+    def step(at: Column, piece: Column) -> Column:
+        start = at + piece["gap"]
+        end = start + F.coalesce(F.length(piece["found"]), F.lit(0))
+        return F.struct(
+            end.alias("state"),
+            F.when(piece["size"] >= least, _span(start, kind, end, piece["found"])).alias("out"),
+        )
+
+    none = F.array().cast(f"array<{SPAN}>")
+    return F.when(F.regexp_like(text, regex), _collected(pieces, F.lit(0), step)).otherwise(none)
 
-    spans = F.aggregate(
-        pieces,
-        F.struct(
-            F.lit(0).alias("at"),
-            F.array().cast("array<struct<start:int,kind:int,end:int>>").alias("spans"),
-        ),
-        lambda acc, p: F.struct(
-            (start(acc, p) + F.coalesce(p["run"], F.lit(0))).alias("at"),
-            F.when(
-                p["size"] >= least,
-                F.array_append(
-                    acc["spans"],
-                    F.struct(
-                        start(acc, p).alias("start"),
-                        F.lit(kind).alias("kind"),
-                        (start(acc, p) + p["run"]).alias("end"),
-                    ),
-                ),
-            )
-            .otherwise(acc["spans"])
-            .alias("spans"),
-        ),
-        lambda acc: acc["spans"],
-    )
-    none = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return F.when(F.regexp_like(text, regex), spans).otherwise(none)
+
+def _apart(base: Column, candidates: Column) -> Column:
+    """The candidates that touch no base span.
+
+    Candidates do not overlap each other. In order of their starts, one is
+    kept if no earlier base span reaches into it, and none starts within it
+    before the next candidate comes up.
+    """
+    last = 2**31 - 1
+    kind = KINDS.index("entropy")
+    after_all = F.array(_span(F.lit(last), kind, F.lit(last), F.lit("")))
+
+    def step(state: Column, span: Column) -> Column:
+        candidate, waiting = span["kind"] == kind, state["waiting"]
+        return F.struct(
+            F.struct(
+                F.when(candidate, state["reach"]).otherwise(F.greatest(state["reach"], span["end"])).alias("reach"),
+                F.when(candidate, F.when(span["start"] >= state["reach"], span))
+                .otherwise(F.when(waiting["end"] <= span["start"], waiting))
+                .alias("waiting"),
+            ).alias("state"),
+            F.when(candidate, waiting).alias("out"),
+        )
+
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("waiting"))
+    return _collected(F.concat(F.sort_array(F.concat(base, candidates)), after_all), start, step)
 
 
 def window_entropy(string: Column, window: int) -> Column:
@@ -210,15 +266,15 @@ def scanned(docs: DataFrame, rules: EntropyRules = EntropyRules()) -> DataFrame:
     found = docs.select(F.struct("*").alias("row"), text_of().alias("_text")).select(
         "row", "_text", F.sort_array(shapes).alias("base"), candidates.alias("_candidates")
     )
-    apart = F.filter(
-        "_candidates",
-        lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])),
-    )
-    random = F.filter(
-        apart,
-        lambda s: _too_random(F.substring(text, s["start"] + 1, s["end"] - s["start"]), rules),
+    apart = F.when(F.size("_candidates") > 0, _apart(F.col("base"), F.col("_candidates"))).otherwise(F.col("_candidates"))
+    random = F.filter(apart, lambda s: _too_random(s["text"], rules))
+
+    def places(spans: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct(*[s[c].alias(c) for c in ("start", "kind", "end")]))
+
+    return found.select(
+        "row", places(F.col("base")).alias("base"), places(F.sort_array(F.concat("base", random))).alias("spans")
     )
-    return found.select("row", "base", F.sort_array(F.concat("base", random)).alias("spans"))
 
 
 def listing(spans: str) -> Column:
