@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import cache
 
 import numpy as np
 
 #: Distinct strings whose ids a Python worker remembers; it then starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
+#: Characters of text whose words are looked up together.
+TAKEN_CHARS = 1 << 20
 #: Runs of letters and of anything else, where every tokenizer served here
 #: starts a new token. Apostrophes and rarer letters may join across them.
 RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
@@ -56,15 +58,25 @@ class WordTokenizer:
         for word, runs in split.items():
             self.words[word] = b"".join([self.runs[r] for r in runs])
 
-    def ids(self, texts: Iterable[str]) -> list[bytes]:
-        """Packed ids of each text. Words new to the batch are encoded together,
-        which costs far less than text by text."""
+    def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Packed ids of each text. Texts are taken some at a time, and the new
+        words among them encoded together, which costs far less than text by text."""
+        taken: list[str] = []
+        size = 0
+        for text in texts:
+            taken.append(text)
+            size += len(text)
+            if size >= TAKEN_CHARS:
+                yield from self._encoded(taken)
+                taken, size = [], 0
+        yield from self._encoded(taken)
+
+    def _encoded(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        used = set().union(*split)
         if len(self.words) > REMEMBERED or len(self.runs) > REMEMBERED:
             self.words.clear()
             self.runs.clear()
-        self._learn({w for w in used if w not in self.words})
+        self._learn({w for words in split for w in words if w not in self.words})
         return [b"".join([self.words[w] for w in words]) for words in split]
 
 
