@@ -8,24 +8,24 @@ from functools import cache
 
 import numpy as np
 
-#: Distinct strings whose ids a Python worker remembers; it then starts afresh.
+#: Distinct runs whose ids a Python worker remembers; beyond it, only those in use stay.
 REMEMBERED = 250_000
-#: Characters of text whose words are looked up together.
+#: Characters of text whose runs are looked up together.
 TAKEN_CHARS = 1 << 20
-#: Runs of letters and of anything else, where every tokenizer served here
-#: starts a new token. Apostrophes and rarer letters may join across them.
-RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ]+")
+#: Runs of letters and of anything else but blanks, where every tokenizer served
+#: here starts a new token. Apostrophes and rarer letters may join across them.
+RUNS = re.compile(r"[a-zß-öø-ÿ]+|[^a-zß-öø-ÿ ]+")
 LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 JOINING = re.compile(r"['ªµº\u0100-\U0010ffff]")
 
 
 class WordTokenizer:
-    """Packed ids of texts, encoding each distinct word once.
+    """Packed ids of texts, encoding each distinct run of characters once.
 
     For tokenizers that lower-case, drop white space and keep letters apart
     from other characters, so that the ids of a text are those of its runs.
-    Words with a mark of the tokenizer's own, such as the end of a text, are
-    encoded whole.
+    Words with a character that may join runs, or with a mark of the
+    tokenizer's own, such as the end of a text, are encoded whole.
     """
 
     def __init__(self, path: str):
@@ -39,12 +39,25 @@ class WordTokenizer:
         letters = [c for c in map(chr, range(0x61, 0x100)) if LETTERS.fullmatch(c)]
         spelled = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {ord(c): spelled(c)[0][0] for c in letters}
-        self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        split = {w: [w] if self.whole.search(w) else RUNS.findall(w.lower()) for w in words}
-        new = {r for runs in split.values() for r in runs if r not in self.runs}
+    def _split(self, text: str) -> list[str]:
+        """The runs of a text, and its words that are encoded whole."""
+        text = text.replace("\n", " ")
+        found: list[str] = []
+        done = 0
+        for joint in self.whole.finditer(text):
+            if joint.start() < done:  # in the same word as the last one
+                continue
+            start = max(done, text.rfind(" ", done, joint.start()) + 1)
+            end = text.find(" ", joint.end())
+            end = len(text) if end < 0 else end
+            found += RUNS.findall(text[done:start].lower())
+            found.append(text[start:end])
+            done = end
+        return found + RUNS.findall(text[done:].lower())
+
+    def _learn(self, new: Iterable[str]) -> None:
         mixed = []
         for run in new:
             if LETTERS.fullmatch(run):  # a single piece already
@@ -55,12 +68,10 @@ class WordTokenizer:
         encoded = self.tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
         for run, found in zip(mixed, encoded, strict=True):
             self.runs[run] = np.array(found.ids, self.kind).tobytes()
-        for word, runs in split.items():
-            self.words[word] = b"".join([self.runs[r] for r in runs])
 
     def ids(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Packed ids of each text. Texts are taken some at a time, and the new
-        words among them encoded together, which costs far less than text by text."""
+        runs among them encoded together, which costs far less than text by text."""
         taken: list[str] = []
         size = 0
         for text in texts:
@@ -72,12 +83,13 @@ class WordTokenizer:
         yield from self._encoded(taken)
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED or len(self.runs) > REMEMBERED:
-            self.words.clear()
-            self.runs.clear()
-        self._learn({w for words in split for w in words if w not in self.words})
-        return [b"".join([self.words[w] for w in words]) for words in split]
+        split = [self._split(text) for text in texts]
+        used = set().union(*split)
+        self._learn(used.difference(self.runs))
+        encoded = [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
+        if len(self.runs) > REMEMBERED:
+            self.runs = {run: self.runs[run] for run in used}
+        return encoded
 
 
 @cache
