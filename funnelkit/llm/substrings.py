@@ -19,7 +19,7 @@ task's memory stays bounded. Equal texts are treated as one.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -36,6 +36,8 @@ COVER = np.array(
 )
 #: Bytes of text whose suffixes share a bucket.
 BUCKET_BYTES = 4 << 20
+#: Places of suffixes that a task packs together.
+TAKEN_PLACES = 1 << 20
 ENTRIES = "bucket long, nodes binary, prints binary, owners binary, places binary"
 
 
@@ -46,24 +48,62 @@ def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield batch.iloc[i : i + (1 << 16)]
 
 
-def _entries(nodes: list[bytes], found: list[tuple], buckets: int) -> Iterator[pd.DataFrame]:
-    """Pack (fingerprints, owners, places) by bucket, one row for each."""
-    if not found:
-        return
+def _entries(nodes: np.ndarray, found: Iterable[tuple], buckets: int) -> Iterator[pd.DataFrame]:
+    """Pack (fingerprints, owners, places) by bucket, some at a time."""
+    taken: list[tuple] = []
+    size = 0
+    for part in found:
+        taken.append(part)
+        size += len(part[0])
+        if size >= TAKEN_PLACES:
+            yield _packed(nodes, taken, buckets)
+            taken, size = [], 0
+    if size:
+        yield _packed(nodes, taken, buckets)
+
+
+def _packed(nodes: np.ndarray, found: list[tuple], buckets: int) -> pd.DataFrame:
+    """One row per bucket. Two places of a fingerprint go to its bucket, which
+    is enough to tell all others that it repeats. Any further ones are known to
+    repeat already and go to a bucket of their text, with a negative number, so
+    that a frequent string does not gather in one task."""
     prints, owners, places = (np.concatenate(x) for x in zip(*found, strict=True))
-    bucket = prints % np.uint64(buckets)
+    bucket = (prints % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(prints, kind="stable")
+    ordered = prints[order]
+    further = order[2:][ordered[2:] == ordered[:-2]]
+    bucket[further] = ~(nodes[owners[further]] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    edges = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+    bucket = bucket[order]
     rows = []
-    for b in range(buckets):
-        at = order[edges[b] : edges[b + 1]]
-        if len(at):
-            used, owner = np.unique(owners[at], return_inverse=True)
-            keys = b"".join([nodes[u] for u in used])
-            rows.append(
-                (b, keys, prints[at].tobytes(), owner.astype("<u2").tobytes(), places[at].astype("<u4").tobytes())
-            )
-    yield pd.DataFrame(rows, columns=["bucket", "nodes", "prints", "owners", "places"])
+    for at in np.split(order, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1):
+        used, owner = np.unique(owners[at], return_inverse=True)
+        rows.append(
+            (nodes[used].tobytes(), prints[at].tobytes(), owner.astype("<u2").tobytes(), places[at].astype("<u4").tobytes())
+        )
+    packed = pd.DataFrame(rows, columns=["nodes", "prints", "owners", "places"])
+    packed.insert(0, "bucket", bucket[np.append(True, bucket[1:] != bucket[:-1])])
+    return packed
+
+
+def _shared(prints: np.ndarray, nodes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Where the fingerprints lie that occur at more than one place."""
+    order = np.argsort(prints)
+    same = prints[order[1:]] == prints[order[:-1]]
+    tied = np.zeros(len(order), bool)
+    tied[1:] |= same
+    tied[:-1] |= same
+    order = order[tied]  # unique suffixes need no further look
+    order = order[np.lexsort((places[order], nodes[order], prints[order]))]
+    prints, nodes, places = prints[order], nodes[order], places[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (nodes[1:] != nodes[:-1]) | (places[1:] != places[:-1]) | (prints[1:] != prints[:-1])
+    order, prints = order[new], prints[new]
+    same = prints[1:] == prints[:-1]
+    shared = np.zeros(len(prints), bool)
+    shared[1:] |= same
+    shared[:-1] |= same
+    return order[shared]
 
 
 def repeated_places(entries: DataFrame) -> DataFrame:
@@ -71,7 +111,6 @@ def repeated_places(entries: DataFrame) -> DataFrame:
     too. Sorts one bucket at a time; a text's own copies do not count."""
 
     def sort_bucket(bucket: pd.DataFrame) -> pd.DataFrame:
-        prints = np.concatenate([np.frombuffer(x, np.uint64) for x in bucket["prints"]])
         nodes = np.concatenate(
             [
                 np.frombuffer(n, "<u8")[np.frombuffer(o, "<u2")]
@@ -79,22 +118,10 @@ def repeated_places(entries: DataFrame) -> DataFrame:
             ]
         )
         places = np.concatenate([np.frombuffer(x, "<u4") for x in bucket["places"]])
-        order = np.argsort(prints)
-        same = prints[order[1:]] == prints[order[:-1]]
-        tied = np.zeros(len(order), bool)
-        tied[1:] |= same
-        tied[:-1] |= same
-        order = order[tied]  # unique suffixes need no further look
-        order = order[np.lexsort((places[order], nodes[order], prints[order]))]
-        prints, nodes, places = prints[order], nodes[order], places[order]
-        new = np.ones(len(order), bool)
-        new[1:] = (nodes[1:] != nodes[:-1]) | (places[1:] != places[:-1]) | (prints[1:] != prints[:-1])
-        prints, nodes, places = prints[new], nodes[new], places[new]
-        same = prints[1:] == prints[:-1]
-        shared = np.zeros(len(prints), bool)
-        shared[1:] |= same
-        shared[:-1] |= same
-        nodes, places = nodes[shared], places[shared]
+        if bucket["bucket"].iloc[0] >= 0:
+            prints = np.concatenate([np.frombuffer(x, np.uint64) for x in bucket["prints"]])
+            shared = _shared(prints, nodes, places)
+            nodes, places = nodes[shared], places[shared]
         order = np.lexsort((places, nodes))
         nodes, places = nodes[order], places[order]
         first = np.flatnonzero(np.append(True, nodes[1:] != nodes[:-1])) if len(nodes) else []
@@ -149,22 +176,22 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = 40
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _parts(batches):
             batch = batch.drop_duplicates("node")
-            texts, found = list(batch["data"]), []
-            nodes = [n.tobytes() for n in batch["node"].to_numpy("<i8")]
-            for a, b in blocks(texts):
-                sizes = np.array([len(t) for t in texts[a:b]])
-                begins = np.append(0, np.cumsum(sizes)[:-1])
-                counts = np.maximum(sizes - follow + 1, 0) // PERIOD + 1
-                rows = np.repeat(np.arange(b - a), counts)
-                period = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-                place = (period[:, None] * PERIOD + COVER).ravel()
-                owner = np.repeat(rows, len(COVER))
-                fits = place + follow <= sizes[owner]
-                place, owner = place[fits], owner[fits]
-                at = begins[owner] + place
-                whole = np.frombuffer(b"".join(texts[a:b]), np.uint8)
-                found.append((Prefixes(whole).hashes(at, at + follow), owner + a, place))
-            yield from _entries(nodes, found, buckets)
+            yield from _entries(batch["node"].to_numpy("<i8").view("<u8"), samples_of(list(batch["data"])), buckets)
+
+    def samples_of(texts: list[bytes]) -> Iterator[tuple]:
+        for a, b in blocks(texts):
+            sizes = np.array([len(t) for t in texts[a:b]])
+            begins = np.append(0, np.cumsum(sizes)[:-1])
+            counts = np.maximum(sizes - follow + 1, 0) // PERIOD + 1
+            rows = np.repeat(np.arange(b - a), counts)
+            period = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            place = (period[:, None] * PERIOD + COVER).ravel()
+            owner = np.repeat(rows, len(COVER))
+            fits = place + follow <= sizes[owner]
+            place, owner = place[fits], owner[fits]
+            at = begins[owner] + place
+            whole = np.frombuffer(b"".join(texts[a:b]), np.uint8)
+            yield Prefixes(whole).hashes(at, at + follow), owner + a, place
 
     sampled = docs.select(F.xxhash64(data).alias("node"), data.alias("data")).where(
         F.octet_length("data") >= length
@@ -183,16 +210,19 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = 40
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _parts(batches):
-            nodes = [n.tobytes() for n in batch["node"].to_numpy("<i8")]
-            found = []
-            for i, (text, samples) in enumerate(zip(batch["data"], batch["samples"], strict=True)):
-                samples = _unpacked(samples)
-                last = len(text) - length + 1
-                starts = np.clip(samples + follow - length, 0, last)
-                place = _ranges(starts, np.clip(samples + 1, 0, last))
-                prints = Prefixes(np.frombuffer(text, np.uint8)).hashes(place, place + length)
-                found.append((prints, np.full(len(place), i), place))
-            yield from _entries(nodes, found, buckets)
+            batch = batch.drop_duplicates("node")
+            yield from _entries(batch["node"].to_numpy("<i8").view("<u8"), suffixes_of(batch), buckets)
+
+    def suffixes_of(batch: pd.DataFrame) -> Iterator[tuple]:
+        for i, (text, samples) in enumerate(zip(batch["data"], batch["samples"], strict=True)):
+            samples = _unpacked(samples)
+            last = len(text) - length + 1
+            starts = np.clip(samples + follow - length, 0, last)
+            places = _ranges(starts, np.clip(samples + 1, 0, last))
+            prefixes = Prefixes(np.frombuffer(text, np.uint8))
+            for j in range(0, len(places), TAKEN_PLACES):
+                place = places[j : j + TAKEN_PLACES]
+                yield prefixes.hashes(place, place + length), np.full(len(place), i), place
 
     repeated = repeated_places(suspects.select("node", "data", "samples").mapInPandas(suffixes, ENTRIES))
 
