@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelkit.llm.bytesets import Prefixes, blocks
-from funnelkit.llm.common import share_package, stored, text_of
+from funnelkit.llm.common import share_package, shuffles_cleared, stored, text_of
 
 #: A difference cover: every residue is a difference of two of its members.
 PERIOD = 273
@@ -200,13 +200,14 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = 40
     # One document stands for all with the same text.
     chosen = known.groupBy("node").agg(F.min("id").alias("chosen"), F.count("*").alias("copies"))
     near_shared = ranked.groupBy("node").agg(F.collect_list("places").alias("samples")).join(chosen, "node")
-    suspects = stored(
-        docs.select(F.col(id_column).alias("id"), F.xxhash64(data).alias("node"), data.alias("data"))
-        .join(near_shared, "node")
-        .where(F.col("id").eqNullSafe(F.col("chosen")))
-        .select("node", "data", "samples"),
-        "suspects",
-    )
+    with shuffles_cleared(docs.sparkSession):  # the samples are not needed again
+        suspects = stored(
+            docs.select(F.col(id_column).alias("id"), F.xxhash64(data).alias("node"), data.alias("data"))
+            .join(near_shared, "node")
+            .where(F.col("id").eqNullSafe(F.col("chosen")))
+            .select("node", "data", "samples"),
+            "suspects",
+        )
 
     def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _parts(batches):
