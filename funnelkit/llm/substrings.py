@@ -9,8 +9,9 @@ blockwise:
    are ranked by what follows them, and those with a rank of their own show
    that the strings around them are unique.
 2. Only suffixes next to a shared rank are sorted, one bucket at a time. Ties
-   as long as the string itself are told by a fingerprint of the string, so
-   no comparison reads the texts.
+   as long as the string itself are told by 96-bit fingerprints of the string,
+   so no comparison reads the texts. A bucket gets the fingerprints alone and
+   answers with one bit for each, which its sender puts back in place.
 
 Buckets are formed by fingerprint and grow in number with the corpus, so a
 task's memory stays bounded. Equal texts are treated as one.
@@ -38,28 +39,27 @@ COVER = np.array(
 BUCKET_BYTES = 4 << 20
 #: Places of suffixes that a task packs together.
 TAKEN_PLACES = 1 << 20
+#: Bytes of suspect texts that are worked on together; a longer text stands alone.
+GROUP_BYTES = 1 << 20
 ENTRIES = "bucket long, nodes binary, prints binary, owners binary, places binary"
+FINGERPRINT = np.dtype([("high", "<u8"), ("low", "<u4")])
 
 
-def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Batches small enough to number their texts in two bytes."""
-    for batch in batches:
-        for i in range(0, len(batch), 1 << 16):
-            yield batch.iloc[i : i + (1 << 16)]
-
-
-def _entries(nodes: np.ndarray, found: Iterable[tuple], buckets: int) -> Iterator[pd.DataFrame]:
-    """Pack (fingerprints, owners, places) by bucket, some at a time."""
+def _entries(found: Iterable[tuple], buckets: int) -> Iterator[pd.DataFrame]:
+    """Pack (texts, fingerprints, owners, places) by bucket, some at a time."""
+    nodes: list[np.ndarray] = []
     taken: list[tuple] = []
-    size = 0
-    for part in found:
-        taken.append(part)
-        size += len(part[0])
-        if size >= TAKEN_PLACES:
-            yield _packed(nodes, taken, buckets)
-            taken, size = [], 0
+    texts = size = 0
+    for node, prints, owners, places in found:
+        if texts + len(node) > 1 << 16 or size >= TAKEN_PLACES:  # owners are numbered in two bytes
+            yield _packed(np.concatenate(nodes), taken, buckets)
+            nodes, taken, texts, size = [], [], 0, 0
+        nodes.append(node)
+        taken.append((prints, owners + texts, places))
+        texts += len(node)
+        size += len(prints)
     if size:
-        yield _packed(nodes, taken, buckets)
+        yield _packed(np.concatenate(nodes), taken, buckets)
 
 
 def _packed(nodes: np.ndarray, found: list[tuple], buckets: int) -> pd.DataFrame:
@@ -76,13 +76,13 @@ def _packed(nodes: np.ndarray, found: list[tuple], buckets: int) -> pd.DataFrame
     order = np.argsort(bucket, kind="stable")
     bucket = bucket[order]
     rows = []
-    for at in np.split(order, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1):
+    for at in np.split(order, np.flatnonzero(bucket[1:] != bucket[:-1]) + 1) if len(order) else []:
         used, owner = np.unique(owners[at], return_inverse=True)
         rows.append(
             (nodes[used].tobytes(), prints[at].tobytes(), owner.astype("<u2").tobytes(), places[at].astype("<u4").tobytes())
         )
     packed = pd.DataFrame(rows, columns=["nodes", "prints", "owners", "places"])
-    packed.insert(0, "bucket", bucket[np.append(True, bucket[1:] != bucket[:-1])])
+    packed.insert(0, "bucket", bucket[np.append(True, bucket[1:] != bucket[:-1])] if len(order) else bucket)
     return packed
 
 
@@ -135,16 +135,71 @@ def repeated_places(entries: DataFrame) -> DataFrame:
     return entries.groupBy("bucket").applyInPandas(sort_bucket, "node long, places binary")
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All integers in the ranges, which may overlap, in order."""
-    step = np.zeros(int(ends.max(initial=0)) + 1, np.int64)
-    np.add.at(step, starts, 1)
-    np.add.at(step, ends, -1)
-    return np.flatnonzero(np.cumsum(step) > 0)
-
-
-def _unpacked(places) -> np.ndarray:
-    return np.sort(np.concatenate([np.frombuffer(p, "<u4") for p in places])).astype(np.int64)
+def _in_order(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that puts equal fingerprints side by side, and whether each
+    but the first equals the one before it."""
+    order = np.argsort(high, kind="stable")
+    same, rest = high[order[1:]] == high[order[:-1]], low[order[1:]] == low[order[:-1]]
+    if (same & ~rest).any():
+        order = np.lexsort((low, high))
+        same, rest = high[order[1:]] == high[order[:-1]], low[order[1:]] == low[order[:-1]]
+    return order, same & rest
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in any of the ranges."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps)[:size] > 0
+
+
+class Suffixes:
+    """The suspect suffixes of some texts: places, fingerprints of the strings
+    they start with, and buckets. Bucket -1 is for strings that two earlier
+    suffixes start with: these two are enough to tell others that it repeats,
+    so a frequent string does not gather in one task."""
+
+    def __init__(self, data: bytes, suspect: bytes, length: int, buckets: int):
+        self.text = np.frombuffer(data, np.uint8)
+        marks = np.unpackbits(np.frombuffer(suspect, np.uint8), count=len(data))
+        self.places = np.flatnonzero(marks)
+        ends = self.places + length
+        self.high = Prefixes(self.text).hashes(self.places, ends)
+        self.low = (Prefixes(self.text, seed=2).hashes(self.places, ends) >> np.uint64(32)).astype(np.uint32)
+        self.bucket = (self.high % np.uint64(buckets)).astype(np.int64)
+        order, same = _in_order(self.high, self.low)
+        self.bucket[order[2:][same[1:] & same[:-1]]] = -1
+        self.order = np.argsort(self.bucket, kind="stable")
+        self.buckets, self.sizes = np.unique(self.bucket, return_counts=True)
+
+    def by_bucket(self) -> Iterator[tuple[int, bytes]]:
+        """Each bucket's fingerprints."""
+        prints = np.empty(len(self.order), FINGERPRINT)
+        prints["high"], prints["low"] = self.high[self.order], self.low[self.order]
+        for bucket, part in zip(self.buckets, np.split(prints, np.cumsum(self.sizes)[:-1])):
+            if bucket >= 0:
+                yield int(bucket), part.tobytes()
+
+    def repeated(self, answers: dict[int, bytes]) -> np.ndarray:
+        """The places of repeated strings, by the bits that buckets answered."""
+        bits = [
+            np.ones(size, np.uint8)
+            if bucket < 0
+            else np.unpackbits(np.frombuffer(answers[bucket], np.uint8), count=size)
+            for bucket, size in zip(self.buckets.tolist(), self.sizes.tolist(), strict=True)
+        ]
+        return self.places[self.order[np.concatenate(bits) > 0]] if bits else self.places
+
+
+def compared(bucket: pd.DataFrame) -> pd.DataFrame:
+    """For each fingerprint of a bucket, whether it occurs more than once."""
+    prints = np.frombuffer(b"".join(bucket["prints"]), FINGERPRINT)
+    order, same = _in_order(prints["high"].copy(), prints["low"].copy())
+    shared = np.zeros(len(prints), bool)
+    shared[order[1:][same]] = True
+    shared[order[:-1][same]] = True
+    sizes = bucket["prints"].str.len().to_numpy() // FINGERPRINT.itemsize
+    bits = [np.packbits(part).tobytes() for part in np.split(shared, np.cumsum(sizes)[:-1])]
+    return pd.DataFrame({"group": bucket["group"], "bucket": bucket["bucket"], "bits": bits})
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = 400) -> DataFrame:
@@ -174,83 +229,117 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", length: int = 40
     buckets = -(-total // BUCKET_BYTES) + 1
 
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _parts(batches):
+        yield from _entries(samples_of(batches), buckets)
+
+    def samples_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for batch in batches:
             batch = batch.drop_duplicates("node")
-            yield from _entries(batch["node"].to_numpy("<i8").view("<u8"), samples_of(list(batch["data"])), buckets)
-
-    def samples_of(texts: list[bytes]) -> Iterator[tuple]:
-        for a, b in blocks(texts):
-            sizes = np.array([len(t) for t in texts[a:b]])
-            begins = np.append(0, np.cumsum(sizes)[:-1])
-            counts = np.maximum(sizes - follow + 1, 0) // PERIOD + 1
-            rows = np.repeat(np.arange(b - a), counts)
-            period = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-            place = (period[:, None] * PERIOD + COVER).ravel()
-            owner = np.repeat(rows, len(COVER))
-            fits = place + follow <= sizes[owner]
-            place, owner = place[fits], owner[fits]
-            at = begins[owner] + place
-            whole = np.frombuffer(b"".join(texts[a:b]), np.uint8)
-            yield Prefixes(whole).hashes(at, at + follow), owner + a, place
+            nodes, texts = batch["node"].to_numpy("<i8").view("<u8"), list(batch["data"])
+            for a, b in blocks(texts):
+                sizes = np.array([len(t) for t in texts[a:b]])
+                begins = np.append(0, np.cumsum(sizes)[:-1])
+                counts = np.maximum(sizes - follow + 1, 0) // PERIOD + 1
+                rows = np.repeat(np.arange(b - a), counts)
+                period = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                place = (period[:, None] * PERIOD + COVER).ravel()
+                owner = np.repeat(rows, len(COVER))
+                fits = place + follow <= sizes[owner]
+                place, owner = place[fits], owner[fits]
+                at = begins[owner] + place
+                whole = np.frombuffer(b"".join(texts[a:b]), np.uint8)
+                yield nodes[a:b], Prefixes(whole).hashes(at, at + follow), owner, place
 
     sampled = docs.select(F.xxhash64(data).alias("node"), data.alias("data")).where(
         F.octet_length("data") >= length
     )
     ranked = repeated_places(sampled.mapInPandas(sample, ENTRIES))
     # One document stands for all with the same text.
-    chosen = known.groupBy("node").agg(F.min("id").alias("chosen"), F.count("*").alias("copies"))
-    near_shared = ranked.groupBy("node").agg(F.collect_list("places").alias("samples")).join(chosen, "node")
+    chosen = known.groupBy("sha256", "node").agg(F.min("id").alias("chosen"), F.count("*").alias("copies"))
+    near_shared = (
+        ranked.groupBy("node")
+        .agg(F.collect_list("places").alias("samples"))
+        .join(chosen, "node")
+        .select("sha256", "chosen", "samples")
+    )
+
+    def group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        taken, size = [], 0
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                if taken and size + len(row.data) > GROUP_BYTES:
+                    yield grouped(taken)
+                    taken, size = [], 0
+                taken.append(row)
+                size += len(row.data)
+        if taken:
+            yield grouped(taken)
+
+    def grouped(rows: list) -> pd.DataFrame:
+        marks = []
+        for row in rows:
+            samples = np.concatenate([np.frombuffer(p, "<u4") for p in row.samples]).astype(np.int64)
+            last = len(row.data) - length + 1
+            starts = np.clip(samples + follow - length, 0, last)
+            marks.append(_covered(starts, np.clip(samples + 1, 0, last), len(row.data)))
+        return pd.DataFrame(
+            {
+                "texts": [[row.sha256 for row in rows]],
+                "sizes": [[len(row.data) for row in rows]],
+                "data": [b"".join(row.data for row in rows)],
+                "suspect": [np.packbits(np.concatenate(marks)).tobytes()],
+            }
+        )
+
     with shuffles_cleared(docs.sparkSession):  # the samples are not needed again
         suspects = stored(
-            docs.select(F.col(id_column).alias("id"), F.xxhash64(data).alias("node"), data.alias("data"))
-            .join(near_shared, "node")
+            docs.select(F.col(id_column).alias("id"), F.sha2(data, 256).alias("sha256"), data.alias("data"))
+            .join(near_shared, "sha256")
             .where(F.col("id").eqNullSafe(F.col("chosen")))
-            .select("node", "data", "samples"),
+            .select("sha256", "data", "samples")
+            .mapInPandas(group, "texts array<string>, sizes array<long>, data binary, suspect binary")
+            .withColumn("group", F.monotonically_increasing_id()),
             "suspects",
         )
 
-    def suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in _parts(batches):
-            batch = batch.drop_duplicates("node")
-            yield from _entries(batch["node"].to_numpy("<i8").view("<u8"), suffixes_of(batch), buckets)
-
-    def suffixes_of(batch: pd.DataFrame) -> Iterator[tuple]:
-        for i, (text, samples) in enumerate(zip(batch["data"], batch["samples"], strict=True)):
-            samples = _unpacked(samples)
-            last = len(text) - length + 1
-            starts = np.clip(samples + follow - length, 0, last)
-            places = _ranges(starts, np.clip(samples + 1, 0, last))
-            prefixes = Prefixes(np.frombuffer(text, np.uint8))
-            for j in range(0, len(places), TAKEN_PLACES):
-                place = places[j : j + TAKEN_PLACES]
-                yield prefixes.hashes(place, place + length), np.full(len(place), i), place
-
-    repeated = repeated_places(suspects.select("node", "data", "samples").mapInPandas(suffixes, ENTRIES))
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number, text, suspect in batch.itertuples(index=False):
+                rows = list(Suffixes(text, suspect, length, buckets).by_bucket())
+                yield pd.DataFrame(rows, columns=["bucket", "prints"]).assign(group=number)
+
+    answers = (
+        suspects.select("group", "data", "suspect")
+        .mapInPandas(spread, "bucket long, prints binary, group long")
+        .groupBy("bucket")
+        .applyInPandas(compared, "group long, bucket long, bits binary")
+        .groupBy("group")
+        .agg(F.collect_list("bucket").alias("buckets"), F.collect_list("bits").alias("bits"))
+    )
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for node, text, places in batch.itertuples(index=False):
-                places = _unpacked(places)
-                gone = _ranges(places, places + length)
-                keep = np.ones(len(text), bool)
-                keep[gone] = False
-                kept = np.frombuffer(text, np.uint8)[keep].tobytes()
-                spans = 1 + int((np.diff(gone) > 1).sum())
-                rows.append((node, len(gone), spans, hashlib.sha256(kept).hexdigest()))
-            yield pd.DataFrame(rows, columns=["node", "n_removed", "n_spans", "kept_sha256"])
-
-    places = repeated.groupBy("node").agg(F.collect_list("places").alias("places"))
+            for row in batch.itertuples(index=False):
+                suffixes = Suffixes(row.data, row.suspect, length, buckets)
+                places = suffixes.repeated(dict(zip(row.buckets, row.bits, strict=True)))
+                gone = _covered(places, places + length, len(row.data))
+                rows, begin = [], 0
+                for text, size in zip(row.texts, row.sizes, strict=True):
+                    own, data_ = gone[begin : begin + size], suffixes.text[begin : begin + size]
+                    spans = int(own[0]) + int((own[1:] & ~own[:-1]).sum())
+                    rows.append((text, int(own.sum()), spans, hashlib.sha256(data_[~own].tobytes()).hexdigest()))
+                    begin += size
+                yield pd.DataFrame(rows, columns=["sha256", "n_removed", "n_spans", "kept_sha256"])
+
     removed = (
-        suspects.select("node", "data")
-        .join(places, "node")
-        .mapInPandas(remove, "node long, n_removed long, n_spans long, kept_sha256 string")
-        .dropDuplicates(["node"])
+        suspects.join(answers, "group")
+        .select("texts", "sizes", "data", "suspect", "buckets", "bits")
+        .mapInPandas(remove, "sha256 string, n_removed long, n_spans long, kept_sha256 string")
+        .dropDuplicates(["sha256"])
     )
     copied = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
     return (
-        known.join(chosen.select("node", "copies"), "node")
-        .join(removed, "node", "left")
+        known.join(chosen.select("sha256", "copies"), "sha256")
+        .join(removed, "sha256", "left")
         .select(
             "id",
             "n_bytes",
