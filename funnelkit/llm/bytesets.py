@@ -13,11 +13,11 @@ BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
 
-def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about a block; a longer text has one of its own."""
+def blocks(texts: list[bytes], most: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of up to ``most`` bytes; a longer text has one of its own."""
     first, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > BLOCK_BYTES:
+        if size and size + len(text) > most:
             yield first, i
             first, size = i, 0
         size += len(text) + 1

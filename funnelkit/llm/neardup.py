@@ -34,6 +34,8 @@ BANDS, ROWS = 16, 4
 COUNTERS = 1 << 16
 #: Ratio between the bounds of neighbouring classes of total weight.
 CLASS_STEP = 1.02
+#: Bytes of text sampled together: their shingles stay in the processor's cache.
+SAMPLED_BYTES = 1 << 18
 
 
 def _encoded(texts: pd.Series) -> list[bytes]:
@@ -53,7 +55,7 @@ def shingle_weights(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             texts = _encoded(batch["text"])
             documents += len(texts)
-            for a, b in blocks(texts):
+            for a, b in blocks(texts, SAMPLED_BYTES):
                 _, found, _ = word_shingles(texts[a:b], SHINGLE_WORDS)
                 counts += np.bincount(found % COUNTERS, minlength=COUNTERS)
         used = np.flatnonzero(counts)
@@ -101,7 +103,7 @@ def samples(shingles: np.ndarray, log_weights: np.ndarray, first: np.ndarray, k:
 
 def _band_hashes(texts: list[bytes], weights: np.ndarray) -> list[np.ndarray]:
     out: list[np.ndarray] = [np.zeros(0, np.int64)] * len(texts)
-    for a, b in blocks(texts):
+    for a, b in blocks(texts, SAMPLED_BYTES):
         of, found, count = word_shingles(texts[a:b], SHINGLE_WORDS)
         if not len(of):
             continue
@@ -214,7 +216,9 @@ def _linked(docs: DataFrame, id_column: str) -> tuple[DataFrame, DataFrame, Data
     @F.pandas_udf("array<long>")
     def band_hashes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(_band_hashes(_encoded(texts), weights))
+            which, distinct = pd.factorize(texts)  # copies often stand together
+            bands = _band_hashes(_encoded(distinct), weights)
+            yield pd.Series([bands[i] for i in which])
 
     text = text_of()
     node = F.unhex(F.md5(text.cast("binary")))
