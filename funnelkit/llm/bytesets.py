@@ -7,8 +7,9 @@ from functools import cache
 
 import numpy as np
 
-#: Texts are worked on in blocks of about this many bytes.
-BLOCK_BYTES = 1 << 21
+#: Texts are worked on in blocks of about this many bytes. Arrays take some
+#: hundred bytes for each, which every Python worker of an executor holds.
+BLOCK_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
 
@@ -33,7 +34,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    size = 1 << max(n, BLOCK_BYTES + 2).bit_length()
+    size = 1 << (max(n, BLOCK_BYTES + 2) - 1).bit_length()
     return _all_powers(base, size)[:n]
 
 
