@@ -140,20 +140,20 @@ QUARANTINE_COLUMNS = (
 
 def route_by_rules(quarantine_path: str, accepted_path: str):
     """A micro-batch writer: rows breaking a rule go to the quarantine
-    table, others unchanged to the accepted table. Each batch replaces its
-    own ``batch_id`` partition of both, so a replayed batch is written once."""
+    table, others unchanged to the accepted table. Each batch has a folder of
+    its own in both, which a replay writes anew. Rows go to the files as they
+    come, without the sort that partitioned writes need."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id)).checkpoint(eager=True)
+        checked = batch.checkpoint(eager=True)
         for rows, path in (
-            (tagged.where(F.col("error_message").isNotNull()).select(*QUARANTINE_COLUMNS, "batch_id"), quarantine_path),
-            (tagged.where(F.col("error_message").isNull()).select("_raw.*", "batch_id"), accepted_path),
+            (checked.where(F.col("error_message").isNotNull()).select(*QUARANTINE_COLUMNS), quarantine_path),
+            (checked.where(F.col("error_message").isNull()).select("_raw.*"), accepted_path),
         ):
             (
                 rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(path)
+                .option("partitionOverwriteMode", "static")
+                .parquet(f"{path}/batch_id={batch_id}")
             )
 
     return write

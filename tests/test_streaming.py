@@ -101,6 +101,19 @@ def test_quarantine_and_dedup(spark):
     )
 
 
+def test_replayed_quarantine_batch_replaces_what_it_stored(spark):
+    wh = Warehouse.fresh(spark, "stream-replay")
+    row = ("2024-01-01", "EUR", "IE", "101", "10", "20", "5", "1", "0", "0", "0", "0", "1.00", _t(2))
+    checked = streaming.lead_rule_check(spark.createDataFrame([row], LEADS_SCHEMA))
+    write = streaming.route_by_rules(wh.location("quarantine"), wh.location("accepted"))
+    write(checked, 0)
+    write(checked, 1)
+    assert spark.read.parquet(wh.location("quarantine")).count() == 2
+    write(checked.limit(0), 1)
+    assert [r.batch_id for r in spark.read.parquet(wh.location("quarantine")).collect()] == [0]
+    assert spark.read.parquet(wh.location("accepted")).count() == 0
+
+
 def test_dedup_keeps_rows_that_first_arrive_late(spark):
     """Made-up deliveries; the last brings older load times and old copies."""
     wh = Warehouse.fresh(spark, "stream-late")
