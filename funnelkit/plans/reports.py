@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from funnelkit.functions.dates import day_value, month_text, week_start
 from funnelkit.functions.ids import canonical_id
@@ -459,13 +460,30 @@ def cleaning_audit(raw: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's values (32 bytes), equal for equal rows only.
+
+    Each value is led by its length, so no two different rows give the same
+    text; NULL is told from every value.
+    """
+    values = []
+    for field in df.schema:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, TimestampType):
+            value = F.unix_micros(value)  # local times repeat when clocks go back
+        text = value.cast("string")
+        values.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.sha2(F.concat(*values), 256))
+
+
 def repeated_raw_rows(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Exact repeats in each raw extract (every column equal, NULL equal to
     NULL). Copies are counted with partial aggregation, so even a row
-    delivered millions of times is reduced on each executor first."""
+    delivered millions of times is reduced on each executor first. Rows are
+    told apart by their digests, so tasks hold 32 bytes of each, not its texts."""
     results = []
     for table, df in raw.items():
-        copies = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+        copies = df.groupBy(row_digest(df).alias("row")).agg(F.count("*").alias("copies"))
         results.append(
             copies.agg(
                 F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("rows"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 from funnelkit import jobs
+from funnelkit.plans import reports
 
 
 def plan_text(df) -> str:
@@ -48,3 +50,11 @@ def test_per_row_rules_scan_one_extract_once(spark, small):
         text = plan_text(job(spark, small))
         assert text.count("Scan parquet  (") + text.count("Scan parquet (") == 1
         assert "Exchange" not in text and "Join" not in text
+
+
+def test_repeats_are_counted_by_digests_that_tell_rows_apart(spark, small):
+    keys = re.findall(r"hashpartitioning\((\w+)", plan_text(jobs.repeated_raw_rows(spark, small)))
+    assert keys and set(keys) == {"row"}
+    rows = [(None, "a"), ("a", None), ("", "a"), ("a", ""), ("-", "a"), ("-1:a", ""), ("1:a", "1:a"), ("1:a1:a", None)]
+    df = spark.createDataFrame([*rows, *rows], "first string, second string")
+    assert df.select(reports.row_digest(df)).distinct().count() == len(rows)
